@@ -64,8 +64,10 @@ def assign_keys(existing: DataFrame | None, members: DataFrame, natural_key, key
     spark = members.sparkSession
     members = members.dropDuplicates(natural_key)
     if existing is not None:
-        known = existing.select(*natural_key, key_col)
-        new = members.join(known.select(*natural_key), _null_safe_on(members, known, natural_key), "left_anti")
+        known = existing.select(*[F.col(c).alias(f"_n{i}") for i, c in enumerate(natural_key)],
+                                F.col(key_col).alias("_known_key"))
+        on = reduce(lambda a, b: a & b, [members[c].eqNullSafe(known[f"_n{i}"]) for i, c in enumerate(natural_key)])
+        new = members.join(known, on, "left_anti")
         base = existing.agg(F.coalesce(F.max(F.greatest(F.col(key_col), F.lit(0))), F.lit(0)).alias("_base"))
     else:
         new = members
@@ -84,8 +86,8 @@ def assign_keys(existing: DataFrame | None, members: DataFrame, natural_key, key
         key_col, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_pid", "_rn", "_offset")
     if existing is None:
         return keyed
-    old = members.join(known, _null_safe_on(members, known, natural_key), "inner").select(
-        *[members[c] for c in members.columns], known[key_col])
+    old = members.join(known, on, "inner").select(*[members[c] for c in members.columns],
+                                                  F.col("_known_key").alias(key_col))
     return old.unionByName(keyed)
 
 

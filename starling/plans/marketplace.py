@@ -228,14 +228,17 @@ def sales_rows(items: DataFrame, orders: DataFrame, customers: DataFrame, seller
     """Order items whose order, customer and seller exist, one per (order, item).
 
     Carries the purchase time and status for reports.  Copies are removed
-    after the join on order_id, reusing its partitioning.
+    after the joins, so when orders are too large to broadcast the distinct
+    reuses the join's partitioning on order_id.
     """
     o = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
     c = customers.select("customer_id", "customer_unique_id", F.col("customer_zip_code_prefix").alias("customer_zip"))
     oc = o.join(c, "customer_id")
     s = sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("seller_zip"))
     i = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    rows = i.join(oc, "order_id").join(s, "seller_id").dropDuplicates(["order_id", "order_item_id"])
+    # Rows equal on (order_id, order_item_id) are whole copies, so a distinct
+    # over the projected columns removes them with a hash aggregate.
+    rows = i.join(oc, "order_id").join(s, "seller_id").distinct()
     if products is not None:
         known = products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_pf"))
         rows = rows.join(known, rows["product_id"] == known["_pid"], "left").withColumn(
@@ -285,7 +288,7 @@ def fact_order_fulfillment(orders, customers) -> DataFrame:
 def payment_rows(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per (order, sequence) of payments whose order exists."""
     o = orders.select("order_id", "order_purchase_timestamp")
-    p = payments.join(o, "order_id").dropDuplicates(["order_id", "payment_sequential"])
+    p = payments.join(o, "order_id").distinct()
     return p.select(
         "order_id", "payment_sequential", "payment_type",
         F.when(F.col("payment_installments") == 0, 1).otherwise(F.col("payment_installments")).alias("installments"),
@@ -300,7 +303,7 @@ def fact_payments(payments, orders) -> DataFrame:
 def review_rows(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per (review, order) whose order exists; a review may span orders."""
     o = orders.select("order_id")
-    r = reviews.join(o, "order_id", "left_semi").dropDuplicates(["review_id", "order_id"])
+    r = reviews.join(o, "order_id", "left_semi").distinct()
     return r.select(
         "review_id", "order_id", "review_score",
         date_key("review_creation_date").cast("int").alias("creation_date_key"),

@@ -659,13 +659,13 @@ FROM g
 def order_lifecycle(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
     """One wide row per order: items and goods value, payments, lowest review, on-time flag.
 
-    Each child table is partitioned on order_id once; copy removal and the
-    per-order aggregate then reuse that partitioning, and the final joins
-    meet on it.
+    Each child table is partitioned on order_id once; copy removal (copies
+    are whole-row equal) and the per-order aggregate then reuse that
+    partitioning, and the final joins meet on it.
     """
-    it = items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"]).groupBy("order_id").agg(
+    it = items.repartition("order_id").distinct().groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_goods"), F.sum("freight_value").alias("_freight"))
-    pay = payments.repartition("order_id").dropDuplicates(["order_id", "payment_sequential"]).groupBy(
+    pay = payments.repartition("order_id").distinct().groupBy(
         "order_id").agg(F.sum("payment_value").alias("_paid"))
     rev = reviews.groupBy("order_id").agg(F.min("review_score").alias("min_score"))
     f = mk.fulfillment_rows(orders).select("order_id", F.col("is_on_time").alias("_on"))
