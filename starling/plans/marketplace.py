@@ -85,7 +85,7 @@ def clean_city(c) -> F.Column:
     """Trim the city; restore accents for whole-value, case-insensitive matches."""
     trimmed = F.trim(c)
     accents = F.create_map(*[F.lit(x) for kv in CITY_ACCENTS.items() for x in kv])
-    return F.coalesce(F.element_at(accents, F.lower(trimmed)), trimmed)
+    return F.coalesce(F.try_element_at(accents, F.lower(trimmed)), trimmed)
 
 
 def location_rows(customers: DataFrame, sellers: DataFrame) -> DataFrame:
