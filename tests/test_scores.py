@@ -56,6 +56,6 @@ def test_append_rejects_out_of_range(spark):
     new = spark.createDataFrame([(1, 10, 70.0), (1, 11, -1.0), (5, 12, 95.0)],
                                 "user_id long, event_id long, value double")
     got = {r[0]: r[1:] for r in rows_of(G.append_scores(old, new, "user_id", "event_id", "value"))}
-    assert got[1][:2] == ((90.0, 80.0, 70.0), 1) and got[1][3] == "C"
+    assert got[1][:2] == ((90.0, 80.0, 70.0), 1) and got[1][2:] == (80.0, "B")
     assert got[5] == ((95.0,), 0, 95.0, "A")
     assert got[2][:2] == ((), 0)
