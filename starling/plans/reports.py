@@ -259,10 +259,10 @@ def revenue_as_sold(sales: DataFrame, history: DataFrame) -> DataFrame:
     Sales without a matching version are left out.
     """
     from starling.operators.keys import lookup_version
-    rows = lookup_version(sales, history, "product_id", "order_purchase_timestamp", keep=("category_en",))
+    rows = lookup_version(sales, history, "product_id", "order_purchase_timestamp", keep=("category",))
     rows = rows.filter(F.col("version_valid_from").isNotNull())
     ts = F.col("order_purchase_timestamp")
-    return rows.groupBy(F.col("category_en").alias("category"), F.year(ts).alias("year"),
+    return rows.groupBy(F.col("category"), F.year(ts).alias("year"),
                         F.month(ts).alias("month")).agg(
         F.sum("price").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("items"))
 

@@ -167,3 +167,28 @@ def check_load_state_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """After a load, the number of facts that have no load-state row."""
     state = load_marketplace_warehouse(spark, base_dir)
     return load_state_coverage(state, FACTS)
+
+
+def item_versions(items: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Each distinct item of an existing order with the product version valid on its purchase date.
+
+    version_valid_from and category are NULL when no version covers the date.
+    """
+    i = items.select("order_id", "order_item_id", "product_id").distinct()
+    o = orders.select("order_id", "order_purchase_timestamp")
+    rows = K.lookup_version(i.join(o, "order_id"), history, "product_id", "order_purchase_timestamp",
+                            keep=("category",))
+    return rows.select("order_id", "order_item_id", "product_id", "version_valid_from", "category")
+
+
+def resume_load(spark: SparkSession, base_dir: str, root: str, stop_after: str,
+                run_date: dt.date = WAREHOUSE_RUN_DATE, run_ts: dt.datetime = WAREHOUSE_RUN_TS) -> DataFrame:
+    """Run a load that stops after `stop_after`, then run it again; rows per table after the restart."""
+    from starling.plans.warehouse import LoadInterrupted, Warehouse
+    src = read_tables(spark, base_dir)
+    try:
+        load_marketplace(spark, src, root, run_date, run_ts, stop_after=stop_after)
+    except LoadInterrupted as stopped:
+        log.info("load interrupted: %s", stopped)
+    load_marketplace(spark, src, root, run_date, run_ts)
+    return Warehouse(spark, root).table_counts()
