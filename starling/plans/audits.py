@@ -60,3 +60,26 @@ def fact_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "reviews": mk.review_rows(src["reviews"], src["orders"]),
         "leads": src["leads_qualified"],
     })
+
+
+def validate_order_items(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Every raw item row with the rules it breaks; valid rows and a quarantine are written.
+
+    File order (for the first-row-per-key rule) is the scan position,
+    taken before any shuffle.  Under `out` (a fresh shared folder by
+    default) `valid/` holds the clean rows and `quarantine/` the rest with
+    their reasons.
+    """
+    from starling.operators.changes import validate_rows
+    from starling.session import shared_path
+    src = read_tables(spark, base_dir)
+    items = src["order_items"].withColumn("_pos", F.monotonically_increasing_id())
+    checked = validate_rows(items, ["order_id", "order_item_id"], [
+        ("unknown_order", src["orders"], "order_id", "order_id"),
+        ("unknown_product", src["products"], "product_id", "product_id"),
+        ("unknown_seller", src["sellers"], "seller_id", "seller_id"),
+    ], order="_pos").checkpoint(eager=True)
+    out = out or shared_path(spark, "validated_items")
+    checked.filter("is_valid").drop("_pos", "reasons", "is_valid").write.parquet(f"{out}/valid")
+    checked.filter(~F.col("is_valid")).drop("_pos", "is_valid").write.parquet(f"{out}/quarantine")
+    return checked.select("order_id", "order_item_id", "product_id", "seller_id", "is_valid", "reasons")
