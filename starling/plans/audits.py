@@ -83,3 +83,42 @@ def validate_order_items(spark: SparkSession, base_dir: str, out: str | None = N
     checked.filter("is_valid").drop("_pos", "reasons", "is_valid").write.parquet(f"{out}/valid")
     checked.filter(~F.col("is_valid")).drop("_pos", "is_valid").write.parquet(f"{out}/quarantine")
     return checked.select("order_id", "order_item_id", "product_id", "seller_id", "is_valid", "reasons")
+
+
+CHECK_DUPLICATE_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, concat_ws('|', {', '.join(f'CAST({k} AS VARCHAR)' for k in keys)}) AS key_value, "
+    f"count(*) AS occurrences FROM {table} GROUP BY {', '.join(keys)} HAVING count(*) > 1"
+    for name, table, keys in (
+        ("order_items", "mkt_order_items", ("order_id", "order_item_id")),
+        ("payments", "mkt_payments", ("order_id", "payment_sequential")),
+        ("reviews", "mkt_reviews", ("review_id", "order_id")),
+        ("orders", "mkt_orders", ("order_id",)),
+        ("customers", "mkt_customers", ("customer_id",)),
+        ("sellers", "mkt_sellers", ("seller_id",)),
+        ("leads", "mkt_leads_closed", ("mql_id",))))
+
+CHECK_ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, count(*) AS orphans FROM {child} c "
+    f"WHERE c.{fk} IS NULL OR NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pk} = c.{fk}{extra})"
+    for name, child, fk, parent, pk, extra in (
+        ("items_order", "mkt_order_items", "order_id", "mkt_orders", "order_id", ""),
+        ("items_product", "mkt_order_items", "product_id", "mkt_products", "product_id", ""),
+        ("items_seller", "mkt_order_items", "seller_id", "mkt_sellers", "seller_id", ""),
+        ("orders_customer", "mkt_orders", "customer_id", "mkt_customers", "customer_id", ""),
+        ("payments_order", "mkt_payments", "order_id", "mkt_orders", "order_id", ""),
+        ("reviews_order", "mkt_reviews", "order_id", "mkt_orders", "order_id", ""),
+        ("reviews_order_kept", "mkt_reviews", "order_id", "mkt_orders", "order_id",
+         " AND p.order_status NOT IN ('canceled', 'created')"),
+        ("leads_seller", "mkt_leads_closed", "seller_id", "mkt_sellers", "seller_id", ""),
+        ("leads_mql", "mkt_leads_closed", "mql_id", "mkt_leads_qualified", "mql_id", "")))
+
+FACT_ROW_COUNTS_SQL = """
+SELECT 'sales' AS fact_name, count(*) AS row_count FROM (
+  SELECT DISTINCT i.order_id, i.order_item_id FROM mkt_order_items i JOIN mkt_orders o ON o.order_id = i.order_id
+  JOIN mkt_customers c ON c.customer_id = o.customer_id JOIN mkt_sellers s ON s.seller_id = i.seller_id)
+UNION ALL SELECT 'payments', count(*) FROM (SELECT DISTINCT p.order_id, p.payment_sequential FROM mkt_payments p
+  JOIN mkt_orders o ON o.order_id = p.order_id)
+UNION ALL SELECT 'reviews', count(*) FROM (SELECT DISTINCT r.review_id, r.order_id FROM mkt_reviews r
+  WHERE r.order_id IN (SELECT order_id FROM mkt_orders))
+UNION ALL SELECT 'leads', count(*) FROM mkt_leads_qualified
+"""

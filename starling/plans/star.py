@@ -192,3 +192,97 @@ def resume_load(spark: SparkSession, base_dir: str, root: str, stop_after: str,
         log.info("load interrupted: %s", stopped)
     load_marketplace(spark, src, root, run_date, run_ts)
     return Warehouse(spark, root).table_counts()
+
+
+def _dk(c: str) -> str:
+    return f"coalesce(CAST(strftime({c}, '%Y%m%d') AS INT), -1)"
+
+
+def _days(later: str, earlier: str) -> str:
+    return f"CAST(date_diff('day', CAST({earlier} AS DATE), CAST({later} AS DATE)) AS INT)"
+
+
+# The facts and dimensions above in DuckDB SQL over views named after the source tables.
+LOAD_FACT_SALES_SQL = f"""
+SELECT DISTINCT i.order_id, i.order_item_id, c.customer_unique_id, i.seller_id, i.product_id,
+       i.product_id IN (SELECT product_id FROM mkt_products) AS product_found,
+       {_dk('o.order_purchase_timestamp')} AS date_key, c.customer_zip_code_prefix AS customer_zip,
+       s.seller_zip_code_prefix AS seller_zip, i.price, i.freight_value
+FROM mkt_order_items i JOIN mkt_orders o ON o.order_id = i.order_id
+JOIN mkt_customers c ON c.customer_id = o.customer_id JOIN mkt_sellers s ON s.seller_id = i.seller_id
+"""
+
+LOAD_FACT_ORDER_FULFILLMENT_SQL = f"""
+SELECT o.order_id, o.order_status, {_dk('o.order_purchase_timestamp')} AS purchase_date_key,
+       {_dk('o.order_approved_at')} AS approved_date_key, {_dk('o.order_delivered_carrier_date')} AS carrier_date_key,
+       {_dk('o.order_delivered_customer_date')} AS delivered_date_key,
+       {_dk('o.order_estimated_delivery_date')} AS estimated_date_key,
+       {_days('o.order_delivered_carrier_date', 'o.order_approved_at')} AS days_to_carrier,
+       {_days('o.order_delivered_customer_date', 'o.order_purchase_timestamp')} AS delivery_days,
+       {_days('o.order_delivered_customer_date', 'o.order_estimated_delivery_date')} AS days_late,
+       o.order_status = 'delivered' AS is_delivered,
+       coalesce(o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL AND
+                {_days('o.order_delivered_customer_date', 'o.order_estimated_delivery_date')} <= 0, false) AS is_on_time,
+       o.customer_id IN (SELECT customer_id FROM mkt_customers) AS customer_found
+FROM mkt_orders o WHERE o.order_status NOT IN ('canceled', 'created')
+"""
+
+LOAD_FACT_PAYMENTS_SQL = f"""
+SELECT DISTINCT p.order_id, p.payment_sequential, p.payment_type,
+       CASE WHEN p.payment_installments = 0 THEN 1 ELSE p.payment_installments END AS installments,
+       p.payment_value, p.payment_value <= 0 AS is_zero_value, {_dk('o.order_purchase_timestamp')} AS date_key
+FROM mkt_payments p JOIN mkt_orders o ON o.order_id = p.order_id
+"""
+
+LOAD_FACT_REVIEWS_SQL = f"""
+SELECT DISTINCT r.review_id, r.order_id, r.review_score, {_dk('r.review_creation_date')} AS creation_date_key,
+       {_dk('r.review_answer_timestamp')} AS answer_date_key, r.review_comment_title AS comment_title,
+       r.review_comment_message AS comment_message,
+       coalesce((r.review_comment_title IS NOT NULL AND r.review_comment_title <> '')
+                OR (r.review_comment_message IS NOT NULL AND r.review_comment_message <> ''), false) AS has_comment
+FROM mkt_reviews r WHERE r.order_id IN (SELECT order_id FROM mkt_orders)
+"""
+
+LOAD_FACT_SELLER_LEADS_SQL = f"""
+SELECT q.mql_id, q.origin, c.won_date IS NOT NULL AS is_closed,
+       CASE WHEN c.won_date IS NOT NULL THEN {_days('c.won_date', 'q.first_contact_date')} END AS days_to_close,
+       c.seller_id, coalesce(c.seller_id IN (SELECT seller_id FROM mkt_sellers), false) AS seller_found,
+       {_dk('q.first_contact_date')} AS first_contact_date_key, {_dk('c.won_date')} AS won_date_key,
+       c.declared_product_catalog_size, c.declared_monthly_revenue
+FROM mkt_leads_qualified q LEFT JOIN mkt_leads_closed c ON c.mql_id = q.mql_id
+"""
+
+DIM_CUSTOMER_SQL = """
+WITH best AS (SELECT customer_unique_id, max(customer_zip_code_prefix) AS zip, count(DISTINCT customer_id) AS n
+              FROM mkt_customers GROUP BY 1),
+pick AS (SELECT b.customer_unique_id, b.zip, b.n, trim(c.customer_city) AS city, c.customer_state AS state,
+                row_number() OVER (PARTITION BY b.customer_unique_id ORDER BY trim(c.customer_city), c.customer_state)
+                    AS rn
+         FROM best b JOIN mkt_customers c
+           ON c.customer_unique_id = b.customer_unique_id AND c.customer_zip_code_prefix = b.zip)
+SELECT customer_unique_id, zip AS zip_code_prefix, city, state, n AS account_count FROM pick WHERE rn = 1
+"""
+
+DIM_SELLER_SQL = """
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY seller_id ORDER BY won_date DESC, mql_id) AS rn
+           FROM mkt_leads_closed)
+SELECT s.seller_id, s.seller_zip_code_prefix AS zip_code_prefix, trim(s.seller_city) AS city,
+       s.seller_state AS state, l.business_segment, l.lead_type, l.business_type
+FROM mkt_sellers s LEFT JOIN l ON l.seller_id = s.seller_id AND l.rn = 1
+"""
+
+DIM_LEAD_SQL = """
+SELECT q.mql_id, q.landing_page_id, q.origin, c.business_segment, c.lead_type,
+       CASE WHEN c.declared_product_catalog_size IS NULL OR isnan(c.declared_product_catalog_size) THEN 'Unknown'
+            WHEN c.declared_product_catalog_size < 50 THEN '< 50'
+            WHEN c.declared_product_catalog_size <= 500 THEN '50 - 500' ELSE '> 500' END AS catalog_band,
+       CASE WHEN c.declared_monthly_revenue IS NULL OR isnan(c.declared_monthly_revenue) THEN 'Unknown'
+            WHEN c.declared_monthly_revenue < 10000 THEN '< $10k'
+            WHEN c.declared_monthly_revenue <= 50000 THEN '$10k - $50k' ELSE '> $50k' END AS revenue_band,
+       coalesce(c.has_company = 1, false) AS has_company, coalesce(c.has_gtin = 1, false) AS has_gtin
+FROM mkt_leads_qualified q LEFT JOIN mkt_leads_closed c ON c.mql_id = q.mql_id
+"""
+
+EXTRACT_SINCE_WATERMARK_SQL = """
+SELECT * FROM mkt_orders WHERE order_purchase_timestamp > TIMESTAMP '2018-01-01 00:00:00'
+"""
