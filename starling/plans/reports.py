@@ -525,22 +525,23 @@ FROM g WHERE rows >= 5 ORDER BY avg_score, seller_id LIMIT 10
 def seller_scores(sales: DataFrame, fulfillment: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per seller: revenue, orders, delivered and on-time orders, mean review score.
 
-    Items are first reduced to distinct (seller, order) pairs, so a review is
-    counted once per order and the hot seller is pre-aggregated per task.
+    One pass: items are reduced to one row per (seller, order) with its
+    revenue, reviews to one row per order with their score sum and count,
+    and a single per-seller aggregate folds both, so each review counts once
+    per order and the item table is scanned once.
     """
-    rev = sales.groupBy("seller_id").agg(F.sum("price").cast(MONEY).alias("revenue"))
-    pairs = sales.select("seller_id", "order_id", "order_status").distinct()
+    pairs = sales.groupBy("seller_id", "order_id", "order_status").agg(F.sum("price").alias("_rev"))
+    per_order = reviews.groupBy("order_id").agg(F.sum("review_score").alias("_s"), F.count(F.lit(1)).alias("_n"))
     f = fulfillment.select("order_id", "is_on_time")
-    pairs = pairs.join(f, "order_id", "left")
-    counts = pairs.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("orders"),
+    rows = pairs.join(f, "order_id", "left").join(per_order, "order_id", "left")
+    out = rows.groupBy("seller_id").agg(
+        F.sum("_rev").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("order_status") == "delivered").alias("delivered_orders"),
-        F.count_if(F.coalesce("is_on_time", F.lit(False))).alias("_on"))
-    scored = pairs.select("seller_id", "order_id").join(reviews.select("order_id", "review_score"), "order_id")
-    scores = scored.groupBy("seller_id").agg(F.avg("review_score").alias("avg_score"))
-    out = rev.join(counts, "seller_id").join(scores, "seller_id", "left")
+        F.count_if(F.coalesce("is_on_time", F.lit(False))).alias("_on"),
+        F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
     return out.select("seller_id", "revenue", "orders", "delivered_orders",
-                      half_up_pct(F.col("_on"), F.col("delivered_orders")).alias("on_time_pct"), "avg_score")
+                      half_up_pct(F.col("_on"), F.col("delivered_orders")).alias("on_time_pct"),
+                      F.when(F.col("_n") > 0, F.col("_s").cast("double") / F.col("_n")).alias("avg_score"))
 
 
 def seller_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
