@@ -72,19 +72,28 @@ class Warehouse:
         return self._current
 
     def _register(self, table: str, path: str) -> None:
-        row = self.spark.createDataFrame(
-            [(table, path, time.time_ns())], "table_name string, path string, seq bigint")
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
-        self._versions()[table] = path
+        self.register({table: path})
+
+    def register(self, paths: dict[str, str]) -> None:
+        """Make the given paths current, all in one append (one commit)."""
+        seq = time.time_ns()
+        rows = self.spark.createDataFrame([(t, p, seq) for t, p in paths.items()],
+                                          "table_name string, path string, seq bigint")
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
+        self._versions().update(paths)
 
     def read_dim(self, name: str) -> DataFrame | None:
         path = self._versions().get(name)
         return self.spark.read.parquet(path) if path else None
 
-    def write_dim(self, name: str, df: DataFrame) -> DataFrame:
+    def write_dim(self, name: str, df: DataFrame, pending: dict | None = None) -> DataFrame:
+        """Write a new version; register it now, or add it to `pending` for `register`."""
         path = f"{self.root}/dims/{name}/{uuid.uuid4().hex}"
         df.write.parquet(path)
-        self._register(name, path)
+        if pending is None:
+            self._register(name, path)
+        else:
+            pending[name] = path
         return self.spark.read.parquet(path)
 
     # -- facts
@@ -139,11 +148,14 @@ class Warehouse:
 # ---------------------------------------------------------------- dimensions
 
 def load_dimensions(wh: Warehouse, src, run_date: dt.date, calendar=mk.DEFAULT_CALENDAR) -> dict[str, DataFrame]:
-    """Write a new version of every dimension; surrogate keys stay stable."""
+    """Write a new version of every dimension; surrogate keys stay stable.
+
+    The new versions become current together, in one registration.
+    """
     spark = wh.spark
-    dims = {}
+    dims, pending = {}, {}
     if wh.read_dim("dim_date") is None:
-        dims["dim_date"] = wh.write_dim("dim_date", mk.dim_date(spark, *calendar))
+        dims["dim_date"] = wh.write_dim("dim_date", mk.dim_date(spark, *calendar), pending)
     else:
         dims["dim_date"] = wh.read_dim("dim_date")
 
@@ -153,29 +165,30 @@ def load_dimensions(wh: Warehouse, src, run_date: dt.date, calendar=mk.DEFAULT_C
     keyed = assign_keys(_known(old, "payment_type_key"), codes, "payment_type_code", "payment_type_key")
     dims["dim_payment_type"] = wh.write_dim("dim_payment_type", with_unknown_member(
         keyed.select("payment_type_key", "payment_type_code", "payment_type_desc"),
-        "payment_type_key", "payment_type_code"))
+        "payment_type_key", "payment_type_code"), pending)
 
     old = wh.read_dim("dim_location")
     loc = mk.dim_location(src["customers"], src["sellers"], _known(old, "location_key"), unknown=True)
-    dims["dim_location"] = wh.write_dim("dim_location", loc)
+    dims["dim_location"] = wh.write_dim("dim_location", loc, pending)
 
     old = wh.read_dim("dim_review_comment")
     com = mk.dim_review_comment(src["reviews"], _known(old, "comment_key"), unknown=True)
-    dims["dim_review_comment"] = wh.write_dim("dim_review_comment", com)
+    dims["dim_review_comment"] = wh.write_dim("dim_review_comment", com, pending)
 
     dims["dim_customer"] = wh.write_dim("dim_customer", _type1(
-        wh.read_dim("dim_customer"), mk.customer_rows(src["customers"]), "customer_unique_id", "customer_key"))
+        wh.read_dim("dim_customer"), mk.customer_rows(src["customers"]), "customer_unique_id", "customer_key"), pending)
     dims["dim_seller"] = wh.write_dim("dim_seller", _type1(
-        wh.read_dim("dim_seller"), mk.seller_rows(src["sellers"], src["leads_closed"]), "seller_id", "seller_key"))
+        wh.read_dim("dim_seller"), mk.seller_rows(src["sellers"], src["leads_closed"]), "seller_id", "seller_key"), pending)
     dims["dim_lead"] = wh.write_dim("dim_lead", _type1(
-        wh.read_dim("dim_lead"), mk.dim_lead(src["leads_qualified"], src["leads_closed"]), "mql_id", "lead_key"))
+        wh.read_dim("dim_lead"), mk.dim_lead(src["leads_qualified"], src["leads_closed"]), "mql_id", "lead_key"), pending)
 
     old = wh.read_dim("dim_product")
     history = mk.product_history(_known(old, "product_key"), mk.product_snapshot(src["products"],
                                                                                   src["category_names"]), run_date)
     keyed = assign_keys(_known(old, "product_key"), history, ["product_id", "valid_from"], "product_key")
     dims["dim_product"] = wh.write_dim("dim_product", with_unknown_member(
-        keyed.select("product_key", *[c for c in history.columns]), "product_key", "product_id"))
+        keyed.select("product_key", *[c for c in history.columns]), "product_key", "product_id"), pending)
+    wh.register(pending)
     return dims
 
 
