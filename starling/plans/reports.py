@@ -700,3 +700,35 @@ SELECT o.order_id, o.order_status, coalesce(it.items, 0) AS items,
 FROM mkt_orders o LEFT JOIN it ON it.order_id = o.order_id LEFT JOIN pay ON pay.order_id = o.order_id
 LEFT JOIN rev ON rev.order_id = o.order_id LEFT JOIN f ON f.order_id = o.order_id
 """
+
+
+def revenue_by_seller_month(sales: DataFrame) -> DataFrame:
+    """Per seller and purchase month: revenue, items, distinct orders and the change from the
+    seller's previous month with sales (NULL for its first month).
+
+    The window is partitioned by seller and runs over monthly totals, at most
+    one row per month per seller.
+    """
+    ts = F.col("order_purchase_timestamp")
+    g = sales.groupBy("seller_id", F.year(ts).alias("year"), F.month(ts).alias("month")).agg(
+        F.sum("price").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("items"),
+        F.count_distinct("order_id").alias("orders"))
+    prev = F.lag("revenue").over(Window.partitionBy("seller_id").orderBy("year", "month"))
+    return g.withColumn("revenue_change", (F.col("revenue") - prev).cast(MONEY))
+
+
+def seller_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue per seller with its change from the seller's previous month with sales."""
+    return revenue_by_seller_month(_sales(_src(spark, base_dir)))
+
+
+SELLER_MONTHLY_REVENUE_SQL = f"""
+WITH sales AS ({SALES_SQL}),
+g AS (SELECT seller_id, CAST(year(order_purchase_timestamp) AS INT) AS year,
+             CAST(month(order_purchase_timestamp) AS INT) AS month, CAST(sum(price) AS DECIMAL(28,2)) AS revenue,
+             count(*) AS items, count(DISTINCT order_id) AS orders
+      FROM sales GROUP BY 1, 2, 3)
+SELECT *, CAST(revenue - lag(revenue) OVER (PARTITION BY seller_id ORDER BY year, month) AS DECIMAL(28,2))
+          AS revenue_change
+FROM g
+"""

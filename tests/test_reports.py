@@ -25,6 +25,7 @@ CASES = [
     (r.lead_revenue_by_origin, r.LEAD_REVENUE_BY_ORIGIN_SQL),
     (r.sales_cycle_by_segment, r.SALES_CYCLE_BY_SEGMENT_SQL),
     (r.order_lifecycle_wide, r.ORDER_LIFECYCLE_WIDE_SQL),
+    (r.seller_monthly_revenue, r.SELLER_MONTHLY_REVENUE_SQL),
 ]
 
 
