@@ -32,3 +32,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, sf_dir, job, sql):
     assert_same_as_sql(job(spark, sf_dir), sql, sf_dir)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ + "_odd" for c in CASES])
+def test_report_matches_sql_on_odd_rows(spark, job, sql):
+    from tests.conftest import data_root
+    odd = f"{data_root()}/odd"
+    assert_same_as_sql(job(spark, odd), sql, odd)
