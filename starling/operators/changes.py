@@ -93,3 +93,38 @@ def validate_rows(rows: DataFrame, key, parents: list[tuple[str, DataFrame, str,
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull())
     out = df.withColumn("reasons", reasons).withColumn("is_valid", F.size("reasons") == 0)
     return out.drop(*[f"_has_{rule}" for rule, _, _, _ in parents])
+
+
+def enforce_constraints(df: DataFrame, key: str, required=(), defaults: dict | None = None,
+                        patterns: dict | None = None, unique=(), parents=(), order: str | None = None
+                        ) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejects) of a table checked like create requests.
+
+    Defaults fill NULLs first (an explicit value wins); then each row collects
+    the rules it breaks: a required column is NULL, a column does not match
+    its pattern, a unique column repeats an earlier row's value (the first
+    row in `order`, or by `key`, keeps it), or a reference has no parent.
+    Rejects carry `reasons`.
+    """
+    out = df
+    for c, v in (defaults or {}).items():
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v)))
+    checks = [(f"missing_{c}", F.col(c).isNull()) for c in required]
+    checks += [(f"bad_{c}", F.col(c).isNotNull() & ~F.col(c).rlike(p)) for c, p in (patterns or {}).items()]
+    for c in unique:
+        w = Window.partitionBy(F.lower(F.col(c))).orderBy(F.col(order or key))
+        out = out.withColumn(f"_first_{c}", F.row_number().over(w) == 1)
+        checks.append((f"duplicate_{c}", F.col(c).isNotNull() & ~F.col(f"_first_{c}")))
+    for name, fk, parent, pk in parents:
+        p = parent.select(F.col(pk).alias(f"_pk_{name}")).distinct().withColumn(f"_has_{name}", F.lit(True))
+        out = out.join(p, out[fk] == p[f"_pk_{name}"], "left").drop(f"_pk_{name}")
+        checks.append((name, F.col(fk).isNotNull() & F.col(f"_has_{name}").isNull()))
+    reasons = F.filter(F.array(*[F.when(cond, F.lit(n)) for n, cond in checks]), lambda r: r.isNotNull())
+    out = out.withColumn("reasons", reasons)
+    helper = [c for c in out.columns if c.startswith("_first_") or c.startswith("_has_")]
+    out = out.drop(*helper)
+    return out.filter(F.size("reasons") == 0).drop("reasons"), out.filter(F.size("reasons") > 0)
+
+
+# E-mail shape accepted for people records: local part, '@', a dotted domain.
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"

@@ -44,3 +44,36 @@ def test_validate_rows_lists_reasons_in_order(spark):
     assert got[1] == (False, ["duplicate_key"])
     assert got[2] == (False, ["negative_amount", "unknown_order", "unknown_product"])
     assert got[3] == (False, ["missing_field", "unknown_product"])
+
+
+def test_enforce_constraints(spark):
+    from starling.operators.changes import EMAIL_PATTERN, enforce_constraints
+    # Made-up people and courses for the test.
+    students = spark.createDataFrame([
+        (1, "Ana", "ana@uni.example", None), (2, "Bo", "not-an-email", True), (3, None, "c@uni.example", False),
+        (4, "Di", "ANA@uni.example", None)], "id int, name string, email string, is_active boolean")
+    valid, rejects = enforce_constraints(students, "id", required=["name", "email"], defaults={"is_active": True},
+                                         patterns={"email": EMAIL_PATTERN}, unique=["email"])
+    assert rows_of(valid) == [(1, "Ana", "ana@uni.example", True)]
+    got = {r["id"]: list(r["reasons"]) for r in rejects.collect()}
+    assert got == {2: ["bad_email"], 3: ["missing_name"], 4: ["duplicate_email"]}
+    enrol = spark.createDataFrame([(10, 1, "enrolled"), (11, 9, None)], "id int, student_id int, status string")
+    ok, bad = enforce_constraints(enrol, "id", defaults={"status": "enrolled"},
+                                  parents=[("unknown_student", "student_id", valid, "id")])
+    assert rows_of(ok) == [(10, 1, "enrolled")]
+    assert [list(r["reasons"]) for r in bad.collect()] == [["unknown_student"]]
+
+
+def test_csv_round_trip_and_rejects(spark, tmp_path):
+    from starling.sources.files import read_csv, read_csv_with_rejects, write_csv
+    # Made-up score rows; one id is not a number.
+    df = spark.createDataFrame([("1", "Ann, Jr.", "90.5"), ("x", "Bob", "70"), ("3", "Cy \"Q\"", None)],
+                               "student_id string, name string, grade1 string")
+    path = str(tmp_path / "scores")
+    write_csv(df, path)
+    back = read_csv(spark, path, "student_id string, name string, grade1 string")
+    assert rows_of(back) == rows_of(df)
+    rows, rejects = read_csv_with_rejects(spark, path, "student_id int, name string, grade1 double",
+                                          required=["student_id"])
+    assert rows_of(rows) == [(1, "Ann, Jr.", 90.5), (3, 'Cy "Q"', None)]
+    assert [r["student_id"] for r in rejects.collect()] == ["x"]
