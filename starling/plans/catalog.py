@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starling.operators import catalog as C
 from starling.session import shared_path
 from starling.sources.html import parse_pages
-from starling.sources.tables import read_table
+from starling.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ SEED_PATTERN = r"/catalogue/category/.*/index\.html$"
 
 
 def parsed_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_pages(read_table(spark, base_dir, "catalog_pages"))
+    return parse_pages(spread(read_table(spark, base_dir, "catalog_pages"), "page_id"))
 
 
 def listings(parsed: DataFrame) -> DataFrame:

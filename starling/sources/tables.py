@@ -80,3 +80,16 @@ class Tables(dict):
 def read_tables(spark: SparkSession, base_dir: str, names=MARKETPLACE_TABLES) -> Tables:
     """Named source tables, opened lazily (see `Tables`)."""
     return Tables(spark, base_dir, names)
+
+
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-distribute `df` on `key` when its scan yields fewer tasks than cores.
+
+    CPU-heavy per-row work (tokenizing, HTML parsing) then uses every core.
+    A scan of many files already has enough tasks and is left as it is, so
+    the extra shuffle is paid only where it buys parallelism.  Hashing on a
+    key (rather than round-robin) needs no sort to stay deterministic.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    return df.repartition(want, key) if df.rdd.getNumPartitions() < want else df
