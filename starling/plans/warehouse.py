@@ -291,7 +291,7 @@ def load_fact(wh: Warehouse, src, dims, name: str, run_ts: dt.datetime, stop_bef
     state = advance_watermark(wh.read_state(), name, batch.filter(F.col(mark_col).isNotNull()), mark_col, run_ts)
     state = state.withColumn("row_count", F.when(F.col("table_name") == name, F.lit(held))
                              .otherwise(F.col("row_count")))
-    wh.write_state(state.checkpoint(eager=True))
+    wh.write_state(state)
 
 
 def load_marketplace(spark: SparkSession, src, root: str, run_date: dt.date, run_ts: dt.datetime,
