@@ -163,8 +163,8 @@ def merge_scd2(dim: DataFrame, snapshot: DataFrame, key: str, tracked, run_date:
 def extract_since(df: DataFrame, ts_col: str, mark) -> DataFrame:
     """Rows strictly newer than the high-water mark (pushed into the scan).
 
-    Rows equal to the mark and late rows older than it are skipped; that is
-    the contract of a strict high-water mark.
+    Rows equal to the mark and late rows older than it are skipped, which is
+    what a strict high-water mark means; reloading them needs a lower mark.
     """
     mark = mark if mark is not None else dt.datetime(1900, 1, 1)
     return df.filter(F.col(ts_col) > F.lit(mark))
