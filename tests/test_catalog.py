@@ -93,3 +93,45 @@ def test_parser_tolerates_broken_markup():
     assert p["cards"][0]["title"] == "A title" and p["cards"][0]["price"] == "£1,051.77"
     assert p["cards"][0]["rating"] == "Two" and p["cards"][1]["rating"] == ""
     assert p["next_href"] == "http://shop.example/catalogue/category/page-2.html"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_listings_and_links_match_python(spark, folder):
+    import re
+    base = f"{data_root()}/{folder}"
+    words = {"one": 1, "two": 2, "three": 3, "four": 4, "five": 5}
+    expected, links = set(), set()
+    for pid, url, html, _ in pages(base):
+        p = parse_page(url, html)
+        category = " ".join(p["title"].split("|")[0].split())
+        for lk in p["links"]:
+            if lk["href"]:
+                links.add((pid, lk["link_pos"], lk["text"], lk["href"]))
+        for c in p["cards"]:
+            m = re.search(r"\d+(?:\.\d+)?", c["price"].replace(",", ""))
+            rating = words.get(c["rating"].lower())
+            avail = c["availability"]
+            avail = "Out of stock" if "Out of stock" in avail else "In stock" if "In stock" in avail else avail
+            if not (c["title"] and c["product_href"] and category):
+                reason = "missing_required"
+            elif not m:
+                reason = "bad_price"
+            elif rating is None:
+                reason = "bad_rating"
+            else:
+                reason = None
+            expected.add((pid, c["card_pos"], c["title"], float(m.group(0)) if m else None, rating, avail, category,
+                           c["product_href"], reason))
+    got = {tuple(r) for r in K.clean_listings(spark, base).collect()}
+    assert got == expected
+    assert {tuple(r) for r in K.extract_category_links(spark, base).collect()} == links
+
+
+def test_upserting_the_same_batch_changes_only_the_stamp(spark):
+    parsed = K.parsed_pages(spark, f"{data_root()}/sf0.01")
+    first = K.build_catalog(parsed, dt.datetime(2018, 10, 1))
+    second = K.build_catalog(parsed, dt.datetime(2018, 10, 2), catalog=first)
+    def strip(df):
+        return sorted(tuple(r) for r in df.drop("scraped_at").collect())
+    assert strip(first) == strip(second)
+    assert {r[0] for r in second.select("scraped_at").distinct().collect()} == {dt.datetime(2018, 10, 2)}
