@@ -732,3 +732,38 @@ SELECT *, CAST(revenue - lag(revenue) OVER (PARTITION BY seller_id ORDER BY year
           AS revenue_change
 FROM g
 """
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Customers by the month of their first purchase, and how many bought again k months later.
+
+    One row per (cohort year, cohort month, months_after) with at least one
+    active customer; months_after 0 is the cohort itself.  Built from one
+    row per (person, month) and a per-person minimum, so no person's history
+    is ever gathered in one place.
+    """
+    ts = F.col("order_purchase_timestamp")
+    active = sales.select("customer_unique_id", (F.year(ts) * 12 + F.month(ts) - 1).alias("_m")).distinct()
+    first = active.groupBy("customer_unique_id").agg(F.min("_m").alias("_c"))
+    j = active.join(first, "customer_unique_id")
+    g = j.groupBy("_c", (F.col("_m") - F.col("_c")).alias("months_after")).agg(
+        F.count(F.lit(1)).alias("customers"))
+    return g.select((F.floor(F.col("_c") / 12)).cast("int").alias("cohort_year"),
+                    (F.col("_c") % 12 + 1).cast("int").alias("cohort_month"),
+                    F.col("months_after").cast("int"), "customers")
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly purchase cohorts and their active customers in later months."""
+    return cohort_retention(_sales(_src(spark, base_dir)))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH sales AS ({SALES_SQL}),
+active AS (SELECT DISTINCT customer_unique_id,
+                  year(order_purchase_timestamp) * 12 + month(order_purchase_timestamp) - 1 AS m FROM sales),
+first AS (SELECT customer_unique_id, min(m) AS c FROM active GROUP BY 1)
+SELECT CAST(c // 12 AS INT) AS cohort_year, CAST(c % 12 + 1 AS INT) AS cohort_month, CAST(m - c AS INT) AS months_after,
+       count(*) AS customers
+FROM active JOIN first USING (customer_unique_id) GROUP BY c, m - c
+"""

@@ -26,6 +26,7 @@ CASES = [
     (r.sales_cycle_by_segment, r.SALES_CYCLE_BY_SEGMENT_SQL),
     (r.order_lifecycle_wide, r.ORDER_LIFECYCLE_WIDE_SQL),
     (r.seller_monthly_revenue, r.SELLER_MONTHLY_REVENUE_SQL),
+    (r.customer_cohort_retention, r.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 
