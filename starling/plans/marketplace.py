@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.functions.columns import UNKNOWN_KEY, collapse_ws, date_key, days_between, words_title
+from starling.functions.columns import date_key, days_between, words_title
 from starling.operators.maintenance import assign_keys, merge_scd2, with_unknown_member
 
 # Statuses whose orders never enter the fulfillment snapshot.
@@ -341,12 +341,3 @@ LEAD_COLUMNS = ("mql_id", "origin", "is_closed", "days_to_close", "seller_id", "
 
 def fact_seller_leads(qualified, closed, sellers) -> DataFrame:
     return lead_rows(qualified, closed, sellers).select(*LEAD_COLUMNS)
-
-
-def known_key(df: DataFrame, key: str) -> F.Column:
-    return F.col(key) != UNKNOWN_KEY
-
-
-def standardise(df: DataFrame) -> DataFrame:
-    """Whitespace-collapse every string column (used for cleaned copies)."""
-    return df.select(*[collapse_ws(c).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])

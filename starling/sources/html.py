@@ -14,7 +14,6 @@ from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starling.session import ship_code
 

@@ -17,7 +17,6 @@ deduplicates them is the target table itself rather than operator state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starling.plans import marketplace as mk
@@ -69,9 +68,3 @@ def run_until_caught_up(spark: SparkSession, source: str, target: str, checkpoin
     if query.exception():
         raise query.exception()
     return spark.read.parquet(target)
-
-
-def empty_target(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "order_id string, order_status string, purchase_date_key int, "
-                                     "delivered_date_key int, days_late int, is_delivered boolean, "
-                                     "is_on_time boolean").select(*[F.col(c) for c in STREAM_COLUMNS])
