@@ -122,3 +122,29 @@ UNION ALL SELECT 'reviews', count(*) FROM (SELECT DISTINCT r.review_id, r.order_
   WHERE r.order_id IN (SELECT order_id FROM mkt_orders))
 UNION ALL SELECT 'leads', count(*) FROM mkt_leads_qualified
 """
+
+CHECK_BUSINESS_RULES_SQL = """
+WITH f AS (SELECT order_status, order_status = 'delivered' AS is_delivered,
+                  date_diff('day', order_estimated_delivery_date::DATE, order_delivered_customer_date::DATE) AS days_late,
+                  order_delivered_customer_date IS NULL AS no_date
+           FROM mkt_orders WHERE order_status NOT IN ('canceled', 'created')),
+f2 AS (SELECT *, coalesce(is_delivered AND NOT no_date AND days_late <= 0, false) AS is_on_time FROM f),
+r AS (SELECT DISTINCT review_id, order_id, review_score FROM mkt_reviews
+      WHERE order_id IN (SELECT order_id FROM mkt_orders)),
+p AS (SELECT DISTINCT p.order_id, p.payment_sequential, p.payment_value,
+             CASE WHEN p.payment_installments = 0 THEN 1 ELSE p.payment_installments END AS installments
+      FROM mkt_payments p JOIN mkt_orders o ON o.order_id = p.order_id),
+l AS (SELECT c.won_date IS NOT NULL AS is_closed, c.won_date,
+             date_diff('day', q.first_contact_date, c.won_date::DATE) AS days_to_close
+      FROM mkt_leads_qualified q LEFT JOIN mkt_leads_closed c ON c.mql_id = q.mql_id)
+SELECT 'delivered_not_flagged' AS rule_name, count(*) FILTER (WHERE order_status = 'delivered' AND NOT is_delivered)
+       AS violations FROM f2
+UNION ALL SELECT 'on_time_but_late', count(*) FILTER (WHERE is_on_time AND days_late > 0) FROM f2
+UNION ALL SELECT 'delivered_without_date', count(*) FILTER (WHERE is_delivered AND no_date) FROM f2
+UNION ALL SELECT 'score_out_of_range', count(*) FILTER (WHERE review_score NOT BETWEEN 1 AND 5) FROM r
+UNION ALL SELECT 'negative_payment', count(*) FILTER (WHERE payment_value < 0) FROM p
+UNION ALL SELECT 'zero_payment_unflagged', count(*) FILTER (WHERE payment_value <= 0 AND NOT (payment_value <= 0)) FROM p
+UNION ALL SELECT 'zero_installments', count(*) FILTER (WHERE installments = 0) FROM p
+UNION ALL SELECT 'closed_without_won_date', count(*) FILTER (WHERE is_closed AND won_date IS NULL) FROM l
+UNION ALL SELECT 'closed_without_days', count(*) FILTER (WHERE is_closed AND days_to_close IS NULL) FROM l
+"""

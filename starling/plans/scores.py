@@ -72,3 +72,11 @@ SEARCH_CUSTOMERS_SQL = """
 SELECT customer_id, customer_city FROM mkt_customers
 WHERE contains(lower(customer_city), 'serena') OR customer_id = 'serena'
 """
+
+SCORE_SUMMARY_SQL = f"""
+WITH g AS ({SCORE_GRADES_SQL})
+SELECT coalesce(avg(mean), 0.0) AS class_mean,
+       (SELECT user_id FROM g ORDER BY mean DESC, user_id NULLS FIRST LIMIT 1) AS top_id,
+       (SELECT user_id FROM g ORDER BY mean, user_id NULLS FIRST LIMIT 1) AS low_id
+FROM g
+"""

@@ -286,3 +286,13 @@ FROM mkt_leads_qualified q LEFT JOIN mkt_leads_closed c ON c.mql_id = q.mql_id
 EXTRACT_SINCE_WATERMARK_SQL = """
 SELECT * FROM mkt_orders WHERE order_purchase_timestamp > TIMESTAMP '2018-01-01 00:00:00'
 """
+
+DIM_DATE_CALENDAR_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INT) AS date_key, CAST(d AS DATE) AS full_date,
+       CAST(dayofweek(d) AS INT) AS day_of_week, CAST(day(d) AS INT) AS day_of_month, CAST(month(d) AS INT) AS month,
+       monthname(d) AS month_name, CAST(quarter(d) AS INT) AS quarter, CAST(year(d) AS INT) AS year,
+       dayofweek(d) IN (0, 6) AS is_weekend
+FROM range(TIMESTAMP '2016-01-01', TIMESTAMP '2021-01-01', INTERVAL 1 DAY) t(d)
+UNION ALL
+SELECT -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+"""

@@ -11,6 +11,7 @@ CASES = [
     (S.score_ranking, S.SCORE_RANKING_SQL),
     (S.grade_distribution, S.GRADE_DISTRIBUTION_SQL),
     (S.search_customers, S.SEARCH_CUSTOMERS_SQL),
+    (S.score_summary, S.SCORE_SUMMARY_SQL),
 ]
 
 

@@ -19,6 +19,8 @@ CASES = [
     (A.check_duplicate_keys, A.CHECK_DUPLICATE_KEYS_SQL),
     (A.check_orphan_references, A.CHECK_ORPHAN_REFERENCES_SQL),
     (A.fact_row_counts, A.FACT_ROW_COUNTS_SQL),
+    (S.dim_date_calendar, S.DIM_DATE_CALENDAR_SQL),
+    (A.check_business_rules, A.CHECK_BUSINESS_RULES_SQL),
 ]
 
 
