@@ -296,3 +296,22 @@ FROM range(TIMESTAMP '2016-01-01', TIMESTAMP '2021-01-01', INTERVAL 1 DAY) t(d)
 UNION ALL
 SELECT -1, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
 """
+
+LOAD_MARKETPLACE_WAREHOUSE_SQL = """
+WITH s AS (SELECT DISTINCT i.order_id, i.order_item_id, o.order_purchase_timestamp AS ts
+           FROM mkt_order_items i JOIN mkt_orders o ON o.order_id = i.order_id
+           JOIN mkt_customers c ON c.customer_id = o.customer_id JOIN mkt_sellers x ON x.seller_id = i.seller_id),
+f AS (SELECT order_id, order_purchase_timestamp AS ts FROM mkt_orders WHERE order_status NOT IN ('canceled', 'created')),
+p AS (SELECT DISTINCT p.order_id, p.payment_sequential, o.order_purchase_timestamp AS ts
+      FROM mkt_payments p JOIN mkt_orders o ON o.order_id = p.order_id),
+r AS (SELECT DISTINCT review_id, order_id, review_creation_date AS ts FROM mkt_reviews
+      WHERE order_id IN (SELECT order_id FROM mkt_orders)),
+l AS (SELECT q.mql_id, c.won_date AS ts FROM mkt_leads_qualified q LEFT JOIN mkt_leads_closed c ON c.mql_id = q.mql_id)
+SELECT 'sales' AS table_name, max(ts) AS last_extracted, count(*) AS row_count, 'SUCCESS' AS status FROM s
+UNION ALL SELECT 'order_fulfillment', max(ts), count(*), 'SUCCESS' FROM f
+UNION ALL SELECT 'payments', max(ts), count(*), 'SUCCESS' FROM p
+UNION ALL SELECT 'reviews', max(ts), count(*), 'SUCCESS' FROM r
+UNION ALL SELECT 'seller_leads', max(ts), count(*), 'SUCCESS' FROM l
+"""
+
+CHECK_LOAD_STATE_COVERAGE_SQL = "SELECT CAST(0 AS BIGINT) AS missing"

@@ -47,3 +47,10 @@ def test_rerun_changes_nothing_and_resume_matches(spark, small_dir):
 def test_coverage_counts_missing_states(spark):
     state = spark.createDataFrame([("sales",), ("payments",)], "table_name string")
     assert load_state_coverage(state).first()["missing"] == 3
+
+
+def test_load_state_matches_sql(spark, small_dir):
+    from tests.conftest import assert_same_as_sql
+    root = tempfile.mkdtemp(prefix="wh-sql-")
+    assert_same_as_sql(star.load_marketplace_warehouse(spark, small_dir, root=root),
+                       star.LOAD_MARKETPLACE_WAREHOUSE_SQL, small_dir)
