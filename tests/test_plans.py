@@ -38,3 +38,11 @@ def test_same_result_without_broadcast(spark, sf_dir, job):
         assert rows_of(df) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_top_k_per_key_is_cut_before_the_shuffle(spark, sf_dir):
+    from starling.operators import catalog as C
+    from starling.plans import catalog as K
+    first = C.first_valid_per_url(K.listings(K.parsed_pages(spark, sf_dir)))
+    text = plan(first)
+    assert "WindowGroupLimit" in text and "Partial" in text.split("Exchange hashpartitioning(product_url")[1]
