@@ -86,3 +86,11 @@ def test_global_row_number_matches_sort(spark):
     got = {r["id"]: r["rn"] for r in global_row_number(df, ["v", "id"], "rn", partitions=7).collect()}
     expected = {i: n + 1 for n, (_, i) in enumerate(sorted((i * 7919 % 1000, i) for i in range(1000)))}
     assert got == expected
+
+
+def test_lookup_current_ignores_event_time(spark):
+    dim = spark.createDataFrame([(1, "u1", None), (2, "u2", dt.datetime(2020, 1, 1)), (3, "u2", None)],
+                                "key long, uid string, valid_to timestamp_ntz")
+    facts = spark.createDataFrame([("u1",), ("u2",), ("u9",)], "uid string")
+    got = {r["uid"]: r["key"] for r in K.lookup_current(facts, dim, "uid", "key").collect()}
+    assert got == {"u1": 1, "u2": 3, "u9": None}

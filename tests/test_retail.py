@@ -43,3 +43,8 @@ def test_snapshot_flags_equality_and_unknown_method(spark):
     methods = spark.createDataFrame([("card", "Card", True)], "method_id string, method_name string, is_active boolean")
     unknown = [r for r in RT.dim_payment_method(methods).collect() if r["method_key"] == -1][0]
     assert unknown["method_name"] == "Unknown / No Payment" and unknown["is_active"] is False
+
+
+def test_is_current_view(spark):
+    dim = spark.createDataFrame([(1, None), (2, dt.datetime(2024, 1, 1))], "key long, valid_to timestamp_ntz")
+    assert {r["key"]: r["is_current"] for r in RT.with_is_current(dim).collect()} == {1: True, 2: False}
