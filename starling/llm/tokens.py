@@ -8,7 +8,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-KEPT_WORDS = 400_000  # words whose ids a worker remembers; it starts afresh beyond
+MARKS = ".,;:!?*%&#$|)"
+KEPT_WORDS = 500_000  # words whose ids a worker remembers; it starts afresh beyond
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,11 +31,12 @@ def texts_of(column: pa.Array) -> list[str]:
 
 
 class SpacedEncoder:
-    """Encodes texts with a tokenizer that never joins characters across a space.
+    """Encodes texts with a tokenizer that ignores case and splits at spaces and before punctuation.
 
-    Such a tokenizer gives each space-separated word the same ids wherever it
-    stands, so every word is encoded once and remembered.  New words are
-    encoded together, with one of the tokenizer's added tokens between them.
+    Such a tokenizer gives each word the same ids wherever it stands, so a
+    word is encoded once, without the marks that follow it and in lower case,
+    and remembered.  New words are encoded together, with one of the
+    tokenizer's added tokens between them.
     """
 
     def __init__(self, definition: str):
@@ -54,7 +56,10 @@ class SpacedEncoder:
             if len(known) + len(missing) > KEPT_WORDS:
                 known.clear()
                 missing = set(words)
-            self._learn(list(missing))
+            plain = {word: _plain(word) for word in missing}
+            self._learn(list({part for parts in plain.values() for part in parts}.difference(known)))
+            for word, (core, marks) in plain.items():
+                known[word] = known[core] + known[marks]
         return b"".join(map(known.__getitem__, words))
 
     def _learn(self, words: list[str]) -> None:
@@ -76,6 +81,15 @@ class SpacedEncoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
 
+def _plain(word: str) -> tuple[str, str]:
+    """The word and the marks after it; anything but letters before the marks leaves it whole.
+
+    Only ASCII words are put in lower case, since other letters may depend on their neighbours.
+    """
+    core = word.rstrip(MARKS)
+    return (core.lower() if core.isascii() else core, word[len(core):]) if core.isalpha() else (word, "")
+
+
 @lru_cache(maxsize=2)
 def spaced_encoder(definition: str) -> SpacedEncoder:
     """One encoder per worker process, kept between tasks."""
