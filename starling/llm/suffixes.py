@@ -11,36 +11,34 @@ core, which all its strings share, and an outline, which covers them all:
 
 * if the core occurs once, none of the cell's strings repeats;
 * if the outline occurs again, all of them do;
-* otherwise the cell is cut into smaller ones, and those into single strings.
+* otherwise its strings are compared one by one with those of the same core.
 
-An index level is the sorted table of the distinct (core, outline) pairs of
-some batches of documents with their counts.  New documents get a level of
-their own, and levels of similar size are merged, so that n batches leave
-about log n levels and each suffix is merged about log n times.  Matches are
-found by scanning the levels together in the order of their cores.
+An index level is the table of the distinct cores of some batches of documents
+with their counts.  New documents get a level of their own, and levels of
+similar size are merged, so that n batches leave about log n levels and each
+suffix is merged about log n times.  Matches are found by scanning all levels
+together with the documents' cells, core by core.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.common import map_batches, pick, store
 
 MATCH = 400
 CELL = 200
-STEP = 20  # width of the smaller cells; CELL is a multiple
 WORD = 8
 SLICE = 1 << 20  # bytes searched for anchors at a time
-LEFT, RIGHT = STEP - 1, STEP - 1  # bytes around the core of a smaller cell
-
-PLACE = ("doc", "start", "shift")  # of one occurrence, any of them
-ITEM = "doc bigint, start int, shift int, core bigint, outline bigint, outline2 bigint"
+LARGE = 20_000  # different outlines of one core; a larger group is spread over tasks string by string
 
 
 def anchors(data: np.ndarray) -> np.ndarray:
@@ -92,24 +90,32 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def suffix_cells(docs: DataFrame) -> DataFrame:
-    """The cells of all texts of (doc, text binary), with hashes of their cores and outlines."""
+def suffix_cells(docs: DataFrame, outlines: bool = True) -> DataFrame:
+    """The cells of all texts of (doc, text binary): the hash of each core and, if asked for, its place and outline."""
+    schema = "core bigint" + ", doc bigint, start int, shift int, outline bigint, outline2 bigint" * outlines
+
     def run(batch: pa.RecordBatch) -> dict:
-        keys, texts = batch.column("doc").to_pylist(), [t or b"" for t in batch.column("text").to_pylist()]
+        keys, texts = batch.column("doc").to_pylist(), batch.column("text").to_pylist()
         out, before = [], None
         for cell in cells(texts):
             if cell == before:  # cut apart by a slice
                 continue
             number, start, shift = before = cell
             text = texts[number]
-            seed = shift + 1
-            left = max(0, start - CELL + 1)
-            outline = xxhash.xxh3_128_intdigest(text[left:start + MATCH], seed + ((start - left) << 16))
-            out.append((keys[number], start, shift, _signed(xxhash.xxh3_64_intdigest(text[start:start + MATCH - CELL + 1], seed)),
-                        _signed(outline >> 64), _signed(outline & (1 << 64) - 1)))
-        return _columns(out, ITEM)
+            core = _signed(xxhash.xxh3_64_intdigest(text[start:start + MATCH - CELL + 1], shift))
+            if outlines:
+                left = max(0, start - CELL + 1)
+                digest = xxhash.xxh3_128_intdigest(text[left:start + MATCH], shift + ((start - left) << 16))
+                out.append((core, keys[number], start, shift, *_halves(digest)))
+            else:
+                out.append((core,))
+        return _columns(out, schema)
+
+    return map_batches(docs, run, schema)
 
-    return map_batches(docs, run, ITEM)
+
+def _halves(digest: int) -> tuple[int, int]:
+    return _signed(digest >> 64), _signed(digest & (1 << 64) - 1)
 
 
 def _columns(rows: list[tuple], schema: str) -> dict:
@@ -120,16 +126,14 @@ def _columns(rows: list[tuple], schema: str) -> dict:
 
 
 class SuffixIndex:
-    """Index levels over batches of documents, each a table of distinct suffix cells in the shared folder."""
+    """Index levels over batches of documents, each a table of distinct suffix cores in the shared folder."""
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
+    def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []  # rows and table, largest first
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch of (doc, text); merge levels while the one before is not twice as large."""
-        made = suffix_cells(docs).withColumn("n", F.lit(1).cast("bigint"))
-        table = self._store(made)
+        table = self._store(suffix_cells(docs, outlines=False).withColumn("n", F.lit(1).cast("bigint")))
         size = table.count()
         while self.levels and self.levels[-1][0] < 2 * size:
             _, other = self.levels.pop()
@@ -137,19 +141,16 @@ class SuffixIndex:
             size = table.count()
         self.levels.append((size, table))
 
-    def _store(self, rows: DataFrame) -> DataFrame:
-        return store(rows.groupBy("core", "outline", "outline2").agg(
-            F.sum("n").alias("n"), *[F.first(c).alias(c) for c in PLACE]), "suffixes")
+    @staticmethod
+    def _store(rows: DataFrame) -> DataFrame:
+        return store(rows.groupBy("core").agg(F.sum("n").alias("n")), "suffixes")
 
     def repeated(self) -> DataFrame:
-        """The cells whose core occurs more than once: their outline's count `n` and the `outlines` of that core."""
+        """The cores that occur more than once in all levels together."""
         every = self.levels[0][1]
         for _, table in self.levels[1:]:
             every = every.unionByName(table)
-        if len(self.levels) > 1:
-            every = every.groupBy("core", "outline", "outline2").agg(F.sum("n").alias("n"), *[F.first(c).alias(c) for c in PLACE])
-        cores = every.groupBy("core").agg(F.sum("n").alias("total"), F.count("*").alias("outlines")).filter("total > 1")
-        return store(every.join(cores, "core").select("core", "outline", "outline2", "n", "outlines", *PLACE), "repeated-suffixes")
+        return every.groupBy("core").agg(F.sum("n").alias("n")).filter("n > 1").select("core")
 
 
 def repeated_strings(docs: DataFrame, batches: int = 3) -> DataFrame:
@@ -158,66 +159,104 @@ def repeated_strings(docs: DataFrame, batches: int = 3) -> DataFrame:
     `docs` has the columns doc (a long that tells documents apart) and text
     (binary).  It is indexed in `batches` parts by `doc`.
     """
-    index = SuffixIndex(docs.sparkSession)
+    index = SuffixIndex()
     for part in range(batches):
         index.add(docs.filter(F.pmod("doc", F.lit(batches)) == part))
-    found = index.repeated()
-    whole = suffix_cells(docs).join(found.filter("n > 1").select("outline", "outline2"), ["outline", "outline2"])
-    settled = whole.select("doc", (F.col("start") - CELL + 1).alias("low"), F.col("start").alias("high"))
-    # One cell stands for all that share its outline; only those that occur once are still open.
-    unclear = found.filter("outlines > 1").select(*PLACE, (F.col("n") == 1).alias("open"))
-    small = store(_smaller_cells(docs, unclear), "smaller-cells")
-    return settled.unionByName(_settle(small))
+    found = store(suffix_cells(docs).join(index.repeated(), "core"), "repeated-suffixes")
+    outline = ["core", "outline", "outline2"]
+    # One cell stands for all that share its outline; only an outline that occurs once leaves its cell open.
+    outlines = store(found.groupBy(*outline).agg(
+        F.count("*").alias("n"), *[F.first(c).alias(c) for c in ("doc", "start", "shift")]), "outlines")
+    settled = found.join(outlines.filter("n > 1").select(*outline), outline).select(
+        "doc", (F.col("start") - CELL + 1).alias("low"), F.col("start").alias("high"))
+    several = outlines.groupBy("core").agg(F.count("*").alias("outlines"), F.min("n").alias("least")).filter("outlines > 1 and least = 1")
+    unclear = outlines.join(several.select("core", (F.col("outlines") > LARGE).alias("large")), "core").select(
+        "doc", "start", "shift", (F.col("n") == 1).alias("open"), "large")
+    flanked = store(_flanks(docs, unclear), "flanks")
+    return settled.unionByName(_compare(flanked.filter("not large"))).unionByName(_spread(flanked.filter("large")))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """The rows with `text` compressed, for shuffles that carry whole texts."""
+    others = [field for field in docs.schema if field.name != "text"]
+
+    def run(batch: pa.RecordBatch) -> dict:
+        press = zstandard.ZstdCompressor(level=1)
+        return {f.name: batch.column(f.name) for f in others} | {"text": [press.compress(t) for t in batch.column("text").to_pylist()]}
 
+    return map_batches(docs, run, ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in others] + ["text binary"]))
 
-def _smaller_cells(docs: DataFrame, unclear: DataFrame) -> DataFrame:
-    """Each given cell cut into cells of STEP strings, with the bytes around their cores."""
-    wanted = unclear.groupBy("doc").agg(F.collect_list(F.struct("start", "shift", "open")).alias("cells"))
-    schema = "doc bigint, start int, core bigint, core2 bigint, left binary, right binary, open boolean"
+
+def unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
+    press = zstandard.ZstdDecompressor()
+    return (press.decompress(text.as_py()) for text in batch.column("text"))
+
+
+def _flanks(docs: DataFrame, unclear: DataFrame) -> DataFrame:
+    """The bytes before and after the core of each given cell, as far as its strings reach."""
+    wanted = unclear.groupBy("doc").agg(F.collect_list(F.struct("start", "shift", "open", "large")).alias("cells"))
+    schema = "core bigint, core2 bigint, doc bigint, start int, before binary, after binary, open boolean, large boolean"
 
     def run(batch: pa.RecordBatch) -> dict:
         out = []
-        for doc, text, given in zip(*[batch.column(n).to_pylist() for n in ("doc", "text", "cells")], strict=True):
+        for doc, text, given in zip(batch.column("doc").to_pylist(), unpacked(batch), batch.column("cells").to_pylist(), strict=True):
             for cell in given:
-                for step in range(0, CELL, STEP):
-                    start = cell["start"] - step
-                    end = start + MATCH - STEP + 1
-                    if start < 0 or end > len(text):
-                        continue
-                    digest = xxhash.xxh3_128_intdigest(text[start:end], cell["shift"] + step + 1)
-                    out.append((doc, start, _signed(digest >> 64), _signed(digest & (1 << 64) - 1),
-                                text[max(0, start - LEFT):start], text[end:end + RIGHT], cell["open"]))
+                start = cell["start"]
+                end = start + MATCH - CELL + 1
+                digest = xxhash.xxh3_128_intdigest(text[start:end], cell["shift"])
+                out.append((*_halves(digest), doc, start, text[max(0, start - CELL + 1):start], text[end:end + CELL - 1],
+                            cell["open"], cell["large"]))
         return _columns(out, schema)
 
-    return map_batches(docs.join(wanted, "doc"), run, schema)
-
-
-def _settle(small: DataFrame) -> DataFrame:
-    """The repeated strings of open small cells."""
-    outline = ["core", "core2", "left", "right"]
-    outlines = small.groupBy(*outline).agg(F.count("*").alias("n"))
-    cores = outlines.groupBy("core", "core2").agg(F.count("*").alias("outlines"))
-    still_open = small.filter("open")
-    same = still_open.join(outlines.filter("n > 1"), outline)
-    settled = same.select("doc", (F.col("start") - F.length("left")).alias("low"),
-                          (F.col("start") - RIGHT + F.length("right")).alias("high"))
-    several = outlines.join(cores.filter("outlines > 1"), ["core", "core2"])
-    strings = several.select(F.explode(_strings()).alias("s")).groupBy("s.key", "s.key2").count().filter("count > 1")
-    single = still_open.join(several.filter("n = 1"), outline).select("doc", "start", F.explode(_strings()).alias("s"))
-    alone = single.select("doc", (F.col("start") - F.col("s.back")).alias("low"), "s.key", "s.key2").join(strings, ["key", "key2"])
-    return settled.unionByName(alone.select("doc", "low", F.col("low").alias("high")))
-
-
-def _strings() -> Column:
-    """The strings of a small cell as hashes: each takes `back` bytes before the core and the rest after it."""
-    made = []
-    for back in range(STEP):
-        ahead = RIGHT - back
-        parts = ["core", "core2", F.substring("left", -back, back) if back else F.lit(b""), F.substring("right", 1, ahead) if ahead else F.lit(b"")]
-        exists = (F.length("left") >= back) & (F.length("right") >= ahead)
-        made.append(F.when(exists, F.struct(F.lit(back).alias("back"), F.xxhash64(F.lit(back), *parts).alias("key"),
-                                            F.xxhash64(F.lit(-1 - back), *parts).alias("key2"))))
-    return F.filter(F.array(*made), lambda s: s.isNotNull())
+    return map_batches(packed(docs).join(wanted, "doc"), run, schema)
+
+
+def _compare(flanked: DataFrame) -> DataFrame:
+    """The repeated strings of open cells, found core by core."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[batch.column(n).to_pylist() for n in names], strict=True))
+        out: list[tuple] = []
+        for _, group in groupby(rows, key=lambda row: row[:2]):
+            out += _repeated_in([row[2:] for row in group])
+            if len(out) > 50_000:
+                yield pa.RecordBatch.from_pydict(_columns(out, schema))
+                out = []
+        yield pa.RecordBatch.from_pydict(_columns(out, schema))
+
+    names, schema = ["core", "core2", "doc", "start", "before", "after", "open"], "doc bigint, low int, high int"
+    return flanked.select(*names).repartition("core", "core2").sortWithinPartitions("core", "core2").mapInArrow(run, schema)
+
+
+def _repeated_in(group: list[tuple]) -> list[tuple[int, int, int]]:
+    """(doc, low, high) of the strings that cells (doc, start, before, after, open) with one core share."""
+    found: list[tuple[int, int, int]] = []
+    for back in range(CELL):
+        ahead = CELL - 1 - back
+        strings: dict[tuple[bytes, bytes], list] = {}
+        for doc, start, before, after, is_open in group:
+            if len(before) >= back and len(after) >= ahead:
+                strings.setdefault((before[len(before) - back:], after[:ahead]), []).append((doc, start, is_open))
+        found += [(doc, start - back, start - back) for same in strings.values() if len(same) > 1
+                  for doc, start, is_open in same if is_open]
+    found.sort()
+    runs: list[tuple[int, int, int]] = []
+    for doc, low, high in found:
+        if runs and runs[-1][0] == doc and runs[-1][2] >= low - 1:
+            runs[-1] = (doc, runs[-1][1], high)
+        else:
+            runs.append((doc, low, high))
+    return runs
+
+
+def _spread(flanked: DataFrame) -> DataFrame:
+    """The same for very large groups: every string is a row and finds its equals in a shuffle."""
+    rows = flanked.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(CELL - 1))))
+    rows = rows.filter(f"length(before) >= back and length(after) >= {CELL - 1} - back")
+    parts = ["core", "core2", "back", F.expr("substring(before, length(before) - back + 1, back)"), F.expr(f"substring(after, 1, {CELL - 1} - back)")]
+    strings = rows.select("doc", (F.col("start") - F.col("back")).alias("low"), "open",
+                          F.xxhash64(*parts).alias("key"), F.xxhash64(F.lit(1), *parts).alias("key2"))
+    repeated = strings.groupBy("key", "key2").count().filter("count > 1").select("key", "key2")
+    return strings.filter("open").join(repeated, ["key", "key2"]).select("doc", "low", F.col("low").alias("high"))
 
 
 def remove_long_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -232,11 +271,11 @@ def remove_long_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     keyed = rows.withColumn("doc", F.xxhash64("id", "text"))
     found = repeated_strings(keyed.select("doc", "text")).groupBy("doc").agg(
         F.collect_set(F.struct("low", "high")).alias("found"))
-    joined = keyed.join(found, "doc", "left").select("id", "text", "found")
+    joined = packed(keyed).join(found, "doc", "left").select("id", "text", "found")
 
     def run(batch: pa.RecordBatch) -> dict:
         sizes, kept, removed = [], [], []
-        for text, strings in zip(batch.column("text").to_pylist(), batch.column("found").to_pylist(), strict=True):
+        for text, strings in zip(unpacked(batch), batch.column("found").to_pylist(), strict=True):
             spans = _joined([(max(0, s["low"]), min(len(text), s["high"] + MATCH)) for s in strings or []])
             edges = [0, *[place for span in spans for place in span], len(text)]
             sizes.append(len(text))

@@ -87,7 +87,7 @@ def _plain(word: str) -> tuple[str, str]:
     Only ASCII words are put in lower case, since other letters may depend on their neighbours.
     """
     core = word.rstrip(MARKS)
-    return (core.lower() if core.isascii() else core, word[len(core):]) if core.isalpha() else (word, "")
+    return (core.lower() if core.isascii() else core, word[len(core):]) if core.lower().isalpha() else (word, "")
 
 
 @lru_cache(maxsize=2)
