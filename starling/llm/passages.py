@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.common import map_batches, pick
+from starling.llm.common import map_batches, pick, store
 from starling.llm.tokens import texts_of
 
 UNIT_WORDS = 8
@@ -64,7 +64,9 @@ def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     every = map_batches(rows, run, f"id {kind}, number int, start int, end int, words int, digest bigint")
     # Documents without an id rank last.
     rank = F.struct(F.col("id").isNull().alias("nameless"), "id", "number")
-    first = every.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last")).filter("first <> last").select("digest", "first")
+    first = every.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last")).filter("first <> last")
+    # Read back from files, it leaves Spark free to split a unit that very many documents have.
+    first = store(first.select("digest", "first"), "repeated-units")
     return every.join(first, "digest").filter(rank != F.col("first")).select("id", "number", "start", "end", "words", "digest")
 
 

@@ -162,7 +162,9 @@ def repeated_strings(docs: DataFrame, batches: int = 3) -> DataFrame:
     index = SuffixIndex()
     for part in range(batches):
         index.add(docs.filter(F.pmod("doc", F.lit(batches)) == part))
-    found = store(suffix_cells(docs).join(index.repeated(), "core"), "repeated-suffixes")
+    # Read back from files, the repeated cores leave Spark free to split a core that very many cells have.
+    repeated = store(index.repeated(), "repeated-cores")
+    found = store(suffix_cells(docs).join(repeated, "core"), "repeated-suffixes")
     outline = ["core", "outline", "outline2"]
     # One cell stands for all that share its outline; only an outline that occurs once leaves its cell open.
     outlines = store(found.groupBy(*outline).agg(
