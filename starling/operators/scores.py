@@ -100,4 +100,4 @@ def widen_scores(grades: DataFrame, entity: str = "user_id", prefix: str = "grad
 def search(df: DataFrame, query: str, text_col: str, id_col: str) -> DataFrame:
     """Rows whose text contains the trimmed, lower-cased query, or whose id equals it."""
     q = query.strip().lower()
-    return df.filter(F.lower(F.col(text_col)).contains(q) | (F.col(id_col) == F.lit(q)))
+    return df.filter(F.lower(F.col(text_col)).contains(q) | (F.lower(F.col(id_col)) == F.lit(q)))

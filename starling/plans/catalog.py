@@ -16,7 +16,7 @@ from starling.sources.tables import read_table, spread
 log = logging.getLogger(__name__)
 
 INGEST_RUN_TS = dt.datetime(2018, 10, 1)
-SEED_PATTERN = r"/catalogue/category/.*/index\.html$"
+SEED_PATTERN = r"/catalogue/category/(.*/)?index\.html$"
 
 
 def parsed_pages(spark: SparkSession, base_dir: str) -> DataFrame:

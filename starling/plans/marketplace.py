@@ -82,8 +82,8 @@ def dim_payment_type(payments: DataFrame) -> DataFrame:
 
 
 def clean_city(c) -> F.Column:
-    """Trim the city; restore accents for whole-value, case-insensitive matches."""
-    trimmed = F.trim(c)
+    """Trim the city's outer white space; restore accents for whole-value, case-insensitive matches."""
+    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
     accents = F.create_map(*[F.lit(x) for kv in CITY_ACCENTS.items() for x in kv])
     return F.coalesce(F.try_element_at(accents, F.lower(trimmed)), trimmed)
 
@@ -96,10 +96,15 @@ def location_rows(customers: DataFrame, sellers: DataFrame) -> DataFrame:
     return cust.unionByName(sell).distinct()
 
 
+def with_former(members: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """`members` and those of the stored dimension that the source no longer has, since facts still name them."""
+    return members if existing is None else members.unionByName(existing.select(members.columns)).distinct()
+
+
 def dim_location(customers: DataFrame, sellers: DataFrame, existing: DataFrame | None = None,
                  unknown: bool = False) -> DataFrame:
     """Distinct (zip, cleaned city, state) of customers and sellers, keyed."""
-    keyed = assign_keys(existing, location_rows(customers, sellers), ["zip_code_prefix", "city", "state"],
+    keyed = assign_keys(existing, with_former(location_rows(customers, sellers), existing), ["zip_code_prefix", "city", "state"],
                         "location_key").select("location_key", "zip_code_prefix", "city", "state")
     return with_unknown_member(keyed, "location_key", "city") if unknown else keyed
 
@@ -117,7 +122,7 @@ def has_comment(title, message) -> F.Column:
 
 def dim_review_comment(reviews: DataFrame, existing: DataFrame | None = None, unknown: bool = False) -> DataFrame:
     """Each distinct (title, message) pair, NULL equal to NULL, keyed."""
-    keyed = assign_keys(existing, review_comments(reviews), ["comment_title", "comment_message"], "comment_key")
+    keyed = assign_keys(existing, with_former(review_comments(reviews), existing), ["comment_title", "comment_message"], "comment_key")
     keyed = keyed.select("comment_key", "comment_title", "comment_message", "has_comment")
     return with_unknown_member(keyed, "comment_key", "comment_title") if unknown else keyed
 
@@ -228,8 +233,9 @@ def sales_rows(items: DataFrame, orders: DataFrame, customers: DataFrame, seller
     """Order items whose order, customer and seller exist, one per (order, item).
 
     Carries the purchase time and status for reports.  Copies are removed
-    after the joins, so when orders are too large to broadcast the distinct
-    reuses the join's partitioning on order_id.
+    after the join with orders, whose partitioning the distinct reuses, and
+    before the join with sellers, so that Spark can split a seller who has very
+    many items.
     """
     o = orders.select("order_id", "customer_id", "order_status", "order_purchase_timestamp")
     c = customers.select("customer_id", "customer_unique_id", F.col("customer_zip_code_prefix").alias("customer_zip"))
@@ -238,7 +244,7 @@ def sales_rows(items: DataFrame, orders: DataFrame, customers: DataFrame, seller
     i = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     # Rows equal on (order_id, order_item_id) are whole copies, so a distinct
     # over the projected columns removes them with a hash aggregate.
-    rows = i.join(oc, "order_id").join(s, "seller_id").distinct()
+    rows = i.join(oc, "order_id").distinct().join(s, "seller_id")
     if products is not None:
         known = products.select(F.col("product_id").alias("_pid"), F.lit(True).alias("_pf"))
         rows = rows.join(known, rows["product_id"] == known["_pid"], "left").withColumn(

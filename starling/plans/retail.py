@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from starling.functions.columns import UNKNOWN_KEY, date_key
 from starling.operators.maintenance import assign_keys, with_unknown_member
+from starling.session import shared_path
+from starling.sources.tables import read_table
 
 MONEY = "decimal(28,2)"
 CANCELLED = "cancelled"
@@ -237,3 +239,52 @@ def load_retail(spark: SparkSession, src: dict, root: str, run_ts: dt.datetime,
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def retail_profit_by_branch(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Sales, cost and profit in the base currency per branch and month.
+
+    Writes the branch and currency dimensions and the sales lines under `root`
+    and reports from there.  Cancelled orders do not count.  Lines whose
+    currency has no rate are counted and enter no sum.
+    """
+    root = root or shared_path(spark, "branch_profit")
+    master = read_table(spark, base_dir, "retail_master")
+    orders = read_table(spark, base_dir, "retail_orders").filter("status <> 'cancelled'")
+    tables = {
+        "dim_branch": master.filter("record_type = 'branch'").select(
+            F.col("record_id").alias("branch_id"), F.col("record_name").alias("branch_name"), "city"),
+        "dim_currency": master.filter("record_type = 'currency'").select(F.col("record_id").alias("currency_id"), "exchange_rate"),
+        "fact_sales": read_table(spark, base_dir, "retail_order_items").join(orders, "order_id").select(
+            "order_item_id", "order_id", "branch_id", "currency_id", "order_date",
+            (F.col("quantity") * F.col("unit_sale_price")).alias("sales"),
+            (F.col("quantity") * F.col("unit_purchase_price")).alias("cost")),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{name}")
+        tables[name] = spark.read.parquet(f"{root}/{name}")
+    lines = tables["fact_sales"].join(tables["dim_currency"], "currency_id", "left").withColumn("profit", F.col("sales") - F.col("cost"))
+    rate = F.when(F.col("exchange_rate") != 0, F.col("exchange_rate"))
+    amounts = ("sales", "cost", "profit")
+    monthly = lines.withColumns({n: F.round(F.col(n) / rate, 2) for n in amounts}).groupBy(
+        "branch_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.count_distinct("order_id").alias("orders"),
+        *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(28,2)").alias(n) for n in amounts],
+        F.count_if(rate.isNull()).alias("unconverted_lines"))
+    return monthly.join(tables["dim_branch"], "branch_id", "left").select(
+        "branch_id", "year", "month", "branch_name", "city", "orders", *amounts, "unconverted_lines")
+
+
+RETAIL_PROFIT_BY_BRANCH_SQL = """
+WITH lines AS (
+    SELECT o.branch_id, year(o.order_date) AS year, month(o.order_date) AS month, o.order_id, nullif(c.exchange_rate, 0) AS rate,
+           i.quantity * i.unit_sale_price AS sales, i.quantity * i.unit_purchase_price AS cost
+    FROM retail_order_items i JOIN retail_orders o USING (order_id)
+    LEFT JOIN retail_master c ON c.record_id = o.currency_id AND c.record_type = 'currency'
+    WHERE o.status <> 'cancelled')
+SELECT l.branch_id, l.year, l.month, any_value(b.record_name), any_value(b.city), count(DISTINCT l.order_id),
+       coalesce(sum(round(sales::DOUBLE / rate, 2)), 0)::DECIMAL(28,2), coalesce(sum(round(cost::DOUBLE / rate, 2)), 0)::DECIMAL(28,2),
+       coalesce(sum(round((sales - cost)::DOUBLE / rate, 2)), 0)::DECIMAL(28,2), count(*) FILTER (rate IS NULL)
+FROM lines l LEFT JOIN retail_master b ON b.record_id = l.branch_id AND b.record_type = 'branch'
+GROUP BY l.branch_id, l.year, l.month
+"""

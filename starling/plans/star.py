@@ -13,7 +13,7 @@ from starling.functions.columns import UNKNOWN_KEY
 from starling.operators import keys as K
 from starling.operators.maintenance import assign_keys, extract_since, with_unknown_member
 from starling.plans import marketplace as mk
-from starling.plans.warehouse import FACTS, load_marketplace, load_state_coverage
+from starling.plans.warehouse import FACT_GRAINS, FACTS, Warehouse, load_marketplace, load_state_coverage
 from starling.session import shared_path
 from starling.sources.tables import read_tables
 
@@ -119,34 +119,48 @@ def lookup_location_by_zip(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.col("seller_zip").cast("int"), "seller_city")
 
 
-def load_fact_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales at the grain of order item with customer, seller, product and date resolved."""
+def _stored(spark: SparkSession, root: str | None, name: str, rows: DataFrame) -> DataFrame:
+    warehouse = Warehouse(spark, root or shared_path(spark, "facts"))
+    return warehouse.insert_missing(name, rows, FACT_GRAINS[name]).select(rows.columns)
+
+
+def load_fact_sales(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store sales per order item with customer, seller, product and date resolved.
+
+    Like the other fact loads, it adds only rows whose grain the warehouse at
+    `root` (by default a new one) lacks, and returns the stored fact.
+    """
     src = read_tables(spark, base_dir)
-    return mk.fact_sales(src["order_items"], src["orders"], src["customers"], src["sellers"], src["products"])
+    return _stored(spark, root, "sales", mk.fact_sales(
+        src["order_items"], src["orders"], src["customers"], src["sellers"], src["products"]))
 
 
-def load_fact_order_fulfillment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fulfillment snapshot per order: milestone keys, lead times, lateness."""
+def load_fact_order_fulfillment(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store the fulfillment snapshot per order: milestone keys, lead times, lateness."""
     src = read_tables(spark, base_dir)
-    return mk.fact_order_fulfillment(src["orders"], src["customers"])
+    return _stored(spark, root, "order_fulfillment", mk.fact_order_fulfillment(src["orders"], src["customers"]))
 
 
-def load_fact_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Payments per (order, sequence) with repaired instalments and zero-value flag."""
+def load_fact_payments(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store payments per (order, sequence) with repaired instalments and zero-value flag."""
     src = read_tables(spark, base_dir)
-    return mk.fact_payments(src["payments"], src["orders"])
+    return _stored(spark, root, "payments", mk.fact_payments(src["payments"], src["orders"]))
 
 
-def load_fact_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reviews per (review, order) with date keys and comment presence."""
+def load_fact_reviews(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store reviews per (review, order) with date keys and comment presence, and their new comment pairs."""
     src = read_tables(spark, base_dir)
-    return mk.fact_reviews(src["reviews"], src["orders"])
+    warehouse = Warehouse(spark, root or shared_path(spark, "facts"))
+    old = warehouse.read_dim("dim_review_comment")
+    known = None if old is None else old.filter(F.col("comment_key") != UNKNOWN_KEY)
+    warehouse.write_dim("dim_review_comment", mk.dim_review_comment(src["reviews"], known, unknown=True))
+    return _stored(spark, warehouse.root, "reviews", mk.fact_reviews(src["reviews"], src["orders"]))
 
 
-def load_fact_seller_leads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every qualified lead: closed or not, days to close, seller and declared figures."""
+def load_fact_seller_leads(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Store every qualified lead: closed or not, days to close, seller and declared figures."""
     src = read_tables(spark, base_dir)
-    return mk.fact_seller_leads(src["leads_qualified"], src["leads_closed"], src["sellers"])
+    return _stored(spark, root, "seller_leads", mk.fact_seller_leads(src["leads_qualified"], src["leads_closed"], src["sellers"]))
 
 
 def extract_since_watermark(spark: SparkSession, base_dir: str, mark: dt.datetime = dt.datetime(2018, 1, 1)

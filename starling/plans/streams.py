@@ -16,5 +16,6 @@ def streaming_order_ingest(spark: SparkSession, base_dir: str, target: str | Non
     run stopped.
     """
     root = shared_path(spark, "order_stream")
-    return run_until_caught_up(spark, base_dir.rstrip("/"), target or f"{root}/fulfillment",
-                               checkpoint or f"{root}/checkpoint", file_glob="mkt_orders.parquet")
+    # As a pattern the path may name one file as well as a folder of part files.
+    return run_until_caught_up(spark, f"{base_dir.rstrip('/')}/mkt_orders.parque[t]", target or f"{root}/fulfillment",
+                               checkpoint or f"{root}/checkpoint")

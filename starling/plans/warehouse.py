@@ -32,6 +32,7 @@ from starling.operators import keys as K
 from starling.operators.maintenance import (
     advance_watermark, assign_keys, extract_since, insert_missing, upsert_scd1, with_unknown_member)
 from starling.plans import marketplace as mk
+from starling.sources.tables import read_if_written
 
 FACTS = ("sales", "order_fulfillment", "payments", "reviews", "seller_leads")
 DIMENSIONS = ("dim_date", "dim_payment_type", "dim_location", "dim_review_comment", "dim_customer", "dim_seller",
@@ -63,12 +64,10 @@ class Warehouse:
     def _versions(self) -> dict[str, str]:
         """Current path per versioned table; the version list is a handful of rows."""
         if self._current is None:
-            try:
-                v = self.spark.read.parquet(f"{self.root}/versions")
-                latest = v.groupBy("table_name").agg(F.max_by("path", "seq").alias("path"))
-                self._current = {r["table_name"]: r["path"] for r in latest.collect()}
-            except Exception:  # nothing registered yet: an empty warehouse
-                self._current = {}
+            versions = read_if_written(self.spark, f"{self.root}/versions")
+            self._current = {} if versions is None else {
+                r["table_name"]: r["path"]
+                for r in versions.groupBy("table_name").agg(F.max_by("path", "seq").alias("path")).collect()}
         return self._current
 
     def _register(self, table: str, path: str) -> None:
@@ -101,14 +100,19 @@ class Warehouse:
         return f"{self.root}/facts/{name}"
 
     def read_fact(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.fact_path(name))
-        except Exception:  # the fact has not been written yet
-            return None
+        return read_if_written(self.spark, self.fact_path(name))
 
     def append_fact(self, name: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.fact_path(name))
 
+    def insert_missing(self, name: str, rows: DataFrame, grain: tuple[str, ...]) -> DataFrame:
+        """Append the rows whose grain the fact does not have yet; return the stored fact."""
+        stored = self.read_fact(name)
+        if stored is not None:
+            rows = rows.join(stored.select(*grain), list(grain), "left_anti").select(rows.columns)
+        self.append_fact(name, rows)
+        return self.spark.read.parquet(self.fact_path(name))
+
     # -- load state
     def read_state(self) -> DataFrame:
         path = self._versions().get("load_state")
@@ -162,6 +166,7 @@ def load_dimensions(wh: Warehouse, src, run_date: dt.date, calendar=mk.DEFAULT_C
     old = wh.read_dim("dim_payment_type")
     codes = src["payments"].select(F.col("payment_type").alias("payment_type_code")).distinct().withColumn(
         "payment_type_desc", mk.words_title("payment_type_code"))
+    codes = mk.with_former(codes, _known(old, "payment_type_key"))
     keyed = assign_keys(_known(old, "payment_type_key"), codes, "payment_type_code", "payment_type_key")
     dims["dim_payment_type"] = wh.write_dim("dim_payment_type", with_unknown_member(
         keyed.select("payment_type_key", "payment_type_code", "payment_type_desc"),

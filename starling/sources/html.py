@@ -72,8 +72,7 @@ class _PageParser(HTMLParser):
             elif tag == "p" and "availability" in classes:
                 self._field = "availability"
             elif tag == "p" and "star-rating" in classes:
-                self._card["rating"] = classes[1] if len(classes) > 1 and classes[0] == "star-rating" else (
-                    next((c for c in classes if c != "star-rating"), ""))
+                self._card["rating"] = classes[1] if len(classes) > 1 else ""
         if tag == "li" and "next" in classes:
             self._in_next = True
         elif tag == "a" and self._in_next and self.next_href is None:

@@ -7,6 +7,7 @@ needs two columns of a wide table reads only those.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 MARKETPLACE_TABLES = (
@@ -58,6 +59,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None if nothing has been written to `path` yet; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}:
+            return None
+        raise
+
+
 class Tables(dict):
     """Source tables opened on first use, by full name or without `mkt_`.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starling.plans import marketplace as mk
-from starling.sources.tables import SCHEMAS
+from starling.sources.tables import SCHEMAS, read_if_written
 
 STREAM_COLUMNS = ("order_id", "order_status", "purchase_date_key", "delivered_date_key", "days_late",
                   "is_delivered", "is_on_time")
@@ -35,19 +35,20 @@ def _append_new(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = fulfillment_batch(batch)
-        try:
-            stored = spark.read.parquet(target).select("order_id")
+        stored = read_if_written(spark, target)
+        if stored is not None:
+            # Rows of other purchase dates cannot be the same order, so only these dates are compared.
+            dates = rows.select("purchase_date_key").distinct()
+            stored = stored.join(dates, "purchase_date_key", "left_semi").select("order_id")
             rows = rows.join(stored, "order_id", "left_anti")
-        except Exception:  # first batch: the table does not exist yet
-            pass
         rows.write.mode("append").parquet(target)
     return write
 
 
 def start_order_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       files_per_batch: int = 1, available_now: bool = True,
+                       files_per_batch: int = 1000, available_now: bool = True,
                        file_glob: str | None = None) -> StreamingQuery:
-    """Start the stream from order files in the folder `source` into the Parquet table `target`.
+    """Start the stream from order files under `source` (a folder, or a pattern of files and folders) into the Parquet table `target`.
 
     `file_glob` restricts which file names of the folder are read.
     """
