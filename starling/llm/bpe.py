@@ -71,7 +71,7 @@ class MergeAutomaton:
     def __init__(self, definition: str):
         given = json.loads(definition)
         vocabulary, letters = given["model"]["vocab"], byte_letters()
-        spell = lambda token: bytes(letters[c] for c in token)
+        spell = lambda token: bytes(letters[c] for c in token)
         self.labels: dict[int, bytes] = {}
         self.added = {t["content"]: t["id"] for t in given["added_tokens"]}
         for token, number in vocabulary.items():

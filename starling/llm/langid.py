@@ -147,7 +147,7 @@ def train(samples: list[tuple[str, bytes]], hidden: int = 8, rounds: int = 300,
     languages = sorted({language for language, _ in samples})
     by_language = [np.frombuffer(b"\n".join(t for spoken, t in samples if spoken == language).ljust(length + 1, b" "), np.uint8)
                    for language in languages]
-    fresh = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
+    fresh = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
     model = LanguageModel(languages, Direction(fresh(256, 3 * hidden), fresh(hidden, 3 * hidden)),
                           Direction(fresh(256, 3 * hidden), fresh(hidden, 3 * hidden)), fresh(2 * hidden + 1, len(languages)))
     arrays = model.arrays()

@@ -144,7 +144,7 @@ def fingerprint_links(classes: DataFrame, max_distance: int = 3) -> DataFrame:
 
 def _whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Rows as arrays, cut only between tasks; holds one batch and one unfinished task."""
-    held, number = None, 0
+    held = None
     for batch in batches:
         rows = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in batch.schema.names}
         if held is not None:

@@ -159,7 +159,7 @@ def read_page(page: str) -> tuple[list[Block], dict[int, tuple[int, int]]]:
     take(page[place:])
     end_block()
     close(1)
-    digest = lambda parts: xxhash.xxh64_intdigest("\n".join(parts)) >> 1
+    digest = lambda parts: xxhash.xxh64_intdigest("\n".join(parts)) >> 1
     return blocks, {node: (digest(looks[node]), digest(content[node])) for node in content}
 
 

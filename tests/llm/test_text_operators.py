@@ -87,7 +87,7 @@ def test_sketches_estimate_sets_and_merge(spark):
     assert made[3]["edited"] == base[:len(base) - len(base) // 3] + texts[1][1][:len(base) // 3]
     assert abs(made[3]["near_next"] - 1 / 3) < 0.12
     assert made[1]["edited"] == "" and made[1]["near_edited"] == 1.0
-    half = lambda a, b: sketches.sketch(F.lit(" ".join(base.split()[a:b])))
+    half = lambda a, b: sketches.sketch(F.lit(" ".join(base.split()[a:b])))
     row = spark.range(1).select(
         (sketches.merge(half(0, 1000), half(996, 3000)) == sketches.sketch(F.lit(base))).alias("merged"),
         sketches.distinct_shingles(sketches.sketch(F.lit(base))).alias("n"),
@@ -204,7 +204,7 @@ def test_round_trip_of_odd_rows(odd):
 def test_languages_are_told_apart(spark, odd):
     """Two invented languages that differ only in how letters follow each other."""
     pick = random.Random(1)
-    speak = lambda parts, n: " ".join("".join(pick.choice(parts) for _ in range(3)) for _ in range(n))
+    speak = lambda parts, n: " ".join("".join(pick.choice(parts) for _ in range(3)) for _ in range(n))
     spoken = {"xa": ["ka", "lo", "mi"], "xb": ["ak", "ol", "im"]}
     rows = [(n, speak(spoken[lang], 40), lang) for n, lang in enumerate(["xa", "xb"] * 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
