@@ -22,8 +22,8 @@ def test_ranks_are_gapless_on_many_rows(spark):
 
 
 def test_members_keep_their_keys_after_leaving_the_source(spark):
-    review = lambda *titles: spark.createDataFrame([(t, None) for t in titles], "review_comment_title string, review_comment_message string")
-    keys = lambda dim: {r["comment_title"]: r["comment_key"] for r in dim.collect()}
+    review = lambda *titles: spark.createDataFrame([(t, None) for t in titles], "review_comment_title string, review_comment_message string")
+    keys = lambda dim: {r["comment_title"]: r["comment_key"] for r in dim.collect()}
     first = mk.dim_review_comment(review("a", "b", "c"))
     stored = spark.createDataFrame(first.collect(), first.schema)
     second = mk.dim_review_comment(review("a", "b"), stored)
