@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.columns import collapse_ws
-from starling.operators.maintenance import upsert_scd1
 
 # Star-rating words and their values.
-RATING_WORDS = {"one": 1, "two": 2, "three": 3, "four": 4, "five": 5}
-STOCK_STATES = ("Out of stock", "In stock")   # checked in this order
+RATING_WORDS = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
+STOCK_STATES = ("In stock", "Out of stock")   # checked in this order
 REASONS = ("missing_required", "bad_price", "bad_rating")
 MAX_PAGE_SIZE = 200
 
@@ -44,13 +43,13 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     """Typed listings with the first failing reason, NULL for valid rows.
 
     Price is the first unsigned decimal once commas are removed; the rating
-    word is matched case-insensitively; availability is reduced to its stock
+    word must match exactly; availability is reduced to its stock
     state when it mentions one.
     """
     price_txt = F.regexp_extract(F.regexp_replace("price_text", ",", ""), r"(\d+(?:\.\d+)?)", 1)
     price = F.when(price_txt != "", price_txt.cast("double"))
     words = F.create_map(*[F.lit(x) for kv in RATING_WORDS.items() for x in kv])
-    rating = F.try_element_at(words, F.lower("rating_text")).cast("int")
+    rating = F.try_element_at(words, F.col("rating_text")).cast("int")
     avail = F.col("availability")
     availability = (F.when(avail.contains(STOCK_STATES[0]), F.lit(STOCK_STATES[0]))
                     .when(avail.contains(STOCK_STATES[1]), F.lit(STOCK_STATES[1])).otherwise(avail))
@@ -85,11 +84,13 @@ def catalog_rows(batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def upsert_catalog(catalog: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Catalogue after upserting the batch by product URL (the batch wins)."""
-    rows = catalog_rows(batch, run_ts).withColumn("_k", F.lit(0).cast("long"))
-    current = catalog.withColumn("_k", F.lit(0).cast("long"))
-    out = upsert_scd1(current, rows, ["product_url"], "_k")
-    return out.select(*[c.split(" ")[0] for c in CATALOG_SCHEMA.split(", ")])
+    """Catalogue after upserting the batch by product URL.
+
+    A listing of the batch replaces all values of the stored one; stored
+    listings that the batch lacks stay as they are.
+    """
+    rows = catalog_rows(batch, run_ts)
+    return catalog.join(rows.select("product_url"), "product_url", "left_anti").select(rows.columns).unionByName(rows)
 
 
 def ingest_summary(listings: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Row validation and bulk change sets for keyed tables.
 
-A change log holds one row per change: the key, `op` (insert, update or
-delete), `seq` (its order), a value per attribute and `set_fields`, the
-attributes an update sets (an explicit NULL counts).  Changes to one key are
-applied in `seq` order with these rules: an insert needs the key absent, an
-update or a delete needs it present; a change that breaks its rule is
-rejected and changes nothing.
-
-Because an insert always leaves the key present (valid or rejected) and a
+A change log holds one row per change: the key, an operation (insert, patch or
+delete), a column that gives the order of the changes, a value per attribute
+and `set_fields`, the attributes a patch sets (an explicit NULL counts).
+Changes to one key are applied in order with these rules: an insert needs the
+key absent, a patch or a delete needs it present; a change that breaks a rule
+is rejected and changes nothing.
+
+Because a complete insert always leaves the key present (accepted or not) and a
 delete always leaves it absent, the state before each change is that left
-by the last earlier insert or delete, or the table's own state.  That is a
+by the last earlier one of these, or the table's own state.  That is a
 running `last` over a window per key, so the whole log is applied with
 window functions and aggregates, without replaying keys one by one.
 """
@@ -17,54 +17,69 @@ window functions and aggregates, without replaying keys one by one.
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-OPS = ("insert", "update", "delete")
 
+def _is_set(attribute: str) -> Column:
+    return F.coalesce(F.array_contains("set_fields", attribute), F.lit(False))
 
-def apply_changes(table: DataFrame, changes: DataFrame, key: str, attrs) -> tuple[DataFrame, DataFrame]:
-    """(new table, rejected changes with a reason)."""
+
+def judge_changes(table: DataFrame, changes: DataFrame, key: str, order: str = "seq", patch: str = "update",
+                  required=()) -> DataFrame:
+    """Every change with the `reason` it is rejected for, NULL if it is accepted.
+
+    unknown_op: not insert, delete or the name given as `patch`.
+    missing_field: an insert that does not set every `required` attribute to a
+    value, or a patch that sets one to NULL.  duplicate_key, unknown_key: the
+    key exists or does not exist at that moment.
+    """
+    never = F.lit(False)
+    incomplete = reduce(or_, [~_is_set(a) | F.col(a).isNull() for a in required], never)
+    emptied = reduce(or_, [_is_set(a) & F.col(a).isNull() for a in required], never)
+    op = F.coalesce("op", F.lit(""))
+    before = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    left_present = F.when((op == "insert") & ~incomplete, True).when(op == "delete", False)
+    present = table.select(key, F.lit(True).alias("_present")).distinct()
+    log = changes.join(present, key, "left").withColumn(
+        "_exists", F.coalesce(F.last(left_present, ignorenulls=True).over(before), "_present", never))
+    reason = (F.when(~op.isin("insert", patch, "delete"), "unknown_op")
+              .when((op == "insert") & incomplete, "missing_field")
+              .when((op == "insert") & F.col("_exists"), "duplicate_key")
+              .when((op != "insert") & ~F.col("_exists"), "unknown_key")
+              .when((op == patch) & emptied, "missing_field"))
+    return log.select(*changes.columns, reason.alias("reason"))
+
+
+def apply_accepted(table: DataFrame, accepted: DataFrame, key: str, attrs, order: str = "seq",
+                   patch: str = "update") -> DataFrame:
+    """The table after the accepted changes of `judge_changes`."""
     attrs = list(attrs)
-    present = table.select(key, F.lit(True).alias("_present"))
-    log = changes.join(present, key, "left").withColumn("_present", F.coalesce("_present", F.lit(False)))
-    w = Window.partitionBy(key).orderBy("seq")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    last_structural = F.last(F.when(F.col("op").isin("insert", "delete"), F.col("op")), ignorenulls=True).over(before)
-    log = log.withColumn("_exists_before", F.when(last_structural.isNull(), F.col("_present"))
-                         .otherwise(last_structural == "insert"))
-    ok = (F.when(F.col("op") == "insert", ~F.col("_exists_before"))
-          .when(F.col("op").isin("update", "delete"), F.col("_exists_before")).otherwise(F.lit(False)))
-    log = log.withColumn("_ok", ok)
-    rejects = log.filter(~F.col("_ok")).select(
-        *[c for c in changes.columns],
-        F.when(~F.col("op").isin(*OPS), F.lit("unknown_op")).when(F.col("op") == "insert", F.lit("duplicate_key"))
-        .otherwise(F.lit("unknown_key")).alias("reason"))
-    valid = log.filter("_ok")
-
-    # Per key: the last valid insert or delete decides the base row and whether it exists.
-    per_key = valid.groupBy(key).agg(
-        F.max_by(F.struct("op", "seq", *attrs), F.when(F.col("op").isin("insert", "delete"), F.col("seq")))
-        .alias("_base"))
-    patches = valid.filter(F.col("op") == "update")
-    patched = [
-        F.max_by(F.col(a), F.when(F.array_contains("set_fields", a), F.col("seq"))).alias(f"_set_{a}")
-        for a in attrs]
-    has = [F.max(F.when(F.array_contains("set_fields", a), F.col("seq"))).alias(f"_at_{a}") for a in attrs]
-    upd = patches.groupBy(key).agg(*patched, *has)
-    t = table.select(key, *[F.col(a).alias(f"_old_{a}") for a in attrs], F.lit(True).alias("_was"))
-    j = t.join(per_key, key, "full_outer").join(upd, key, "left")
-    base_op, base_seq = F.col("_base.op"), F.col("_base.seq")
-    exists = F.when(base_op.isNull(), F.coalesce("_was", F.lit(False))).otherwise(base_op == "insert")
+    # Per key: the last insert or delete decides the base row and whether it exists; later patches change its fields.
+    changed = accepted.groupBy(key).agg(
+        F.max_by(F.struct("op", F.col(order).alias("at"), *attrs), F.when(F.col("op") != patch, F.col(order))).alias("_base"),
+        *[F.max_by(F.struct(F.col(order).alias("at"), F.col(a).alias("value")),
+                   F.when((F.col("op") == patch) & _is_set(a), F.col(order))).alias(f"_set_{a}") for a in attrs])
+    old = table.select(key, *[F.col(a).alias(f"_old_{a}") for a in attrs], F.lit(True).alias("_was"))
+    both = old.join(changed, key, "full_outer")
+    op, at = F.col("_base.op"), F.col("_base.at")
 
     def value(a: str) -> Column:
-        base = F.when(base_op == "insert", F.col(f"_base.{a}")).otherwise(F.col(f"_old_{a}"))
-        later = F.col(f"_at_{a}").isNotNull() & (base_seq.isNull() | (F.col(f"_at_{a}") > base_seq))
-        return F.when(later, F.col(f"_set_{a}")).otherwise(base).alias(a)
+        base = F.when(op == "insert", F.col(f"_base.{a}")).otherwise(F.col(f"_old_{a}"))
+        patched = F.col(f"_set_{a}")
+        return F.when(patched.isNotNull() & (at.isNull() | (patched["at"] > at)), patched["value"]).otherwise(base).alias(a)
 
-    out = j.filter(exists).select(key, *[value(a) for a in attrs])
-    return out, rejects
+    exists = F.when(op.isNull(), F.coalesce("_was", F.lit(False))).otherwise(op == "insert")
+    return both.filter(exists).select(key, *[value(a) for a in attrs])
+
+
+def apply_changes(table: DataFrame, changes: DataFrame, key: str, attrs) -> tuple[DataFrame, DataFrame]:
+    """(new table, rejected changes with a reason)."""
+    judged = judge_changes(table, changes, key)
+    accepted = judged.filter(F.col("reason").isNull())
+    return apply_accepted(table, accepted, key, attrs), judged.filter(F.col("reason").isNotNull())
 
 
 REQUIRED_ITEM_COLUMNS = ("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")

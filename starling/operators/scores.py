@@ -41,6 +41,23 @@ def collect_scores(long: DataFrame, entity: str, order: str, value: str) -> Data
     return g.select(entity, F.col("_s.v").alias("scores"))
 
 
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+INTEGER = r"^\s*[+-]?\d+\s*$"
+
+
+def gather_scores(sheet: DataFrame, entity: str = "student_id", prefix: str = "grade") -> tuple[DataFrame, DataFrame]:
+    """(entity, scores) from a wide sheet of texts, and the rows whose entity is no integer.
+
+    Every column whose name starts with `prefix` counts, in column order; cells
+    that hold no valid score are left out.
+    """
+    cells = F.array(*[F.col(f"`{c}`") for c in sheet.columns if c.startswith(prefix)])
+    values = F.transform(F.filter(cells, lambda c: c.rlike(NUMBER)), lambda c: F.trim(c).try_cast("double"))
+    key = F.when(F.col(entity).rlike(INTEGER), F.trim(entity).try_cast("bigint"))
+    return (sheet.select(key.alias(entity), F.filter(values, valid_score).alias("scores")).filter(F.col(entity).isNotNull()),
+            sheet.filter(key.isNull()))
+
+
 def with_grades(lists: DataFrame) -> DataFrame:
     return lists.withColumn("mean", list_mean(F.col("scores"))).withColumn("grade", letter(F.col("mean")))
 

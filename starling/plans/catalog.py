@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from starling.operators import catalog as C
 from starling.session import shared_path
 from starling.sources.html import parse_pages
-from starling.sources.tables import read_table, spread
+from starling.sources.tables import read_if_written, read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -42,29 +43,41 @@ def clean_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_catalog(parsed: DataFrame, run_ts: dt.datetime, catalog: DataFrame | None = None) -> DataFrame:
     """Catalogue after upserting the first valid card of each product URL."""
     batch = C.first_valid_per_url(listings(parsed))
-    if catalog is None:
-        catalog = parsed.sparkSession.createDataFrame([], C.CATALOG_SCHEMA)
-    return C.upsert_catalog(catalog, batch, run_ts)
+    return C.catalog_rows(batch, run_ts) if catalog is None else C.upsert_catalog(catalog, batch, run_ts)
 
 
 def ingest_catalog(spark: SparkSession, base_dir: str, run_ts: dt.datetime = INGEST_RUN_TS,
                    out: str | None = None) -> DataFrame:
-    """Extract, clean, de-duplicate and upsert the catalogue; rejects and counts are written.
+    """Extract, clean, de-duplicate and upsert the catalogue; rejects and counts are written (see `ingest_pages`)."""
+    pages = spread(read_table(spark, base_dir, "catalog_pages"), "page_id")
+    return ingest_pages(pages, run_ts, out or shared_path(spark, "catalog_ingest"))
 
-    Under `out` (a fresh shared folder by default): `rejects/` holds the
-    rejected cards with reasons, `catalog/` the catalogue, `summary/` the
-    scraped, cleaned, error and stored counts.
+
+def ingest_pages(pages: DataFrame, run_ts: dt.datetime, out: str) -> DataFrame:
+    """Bring the listings of stored pages into the catalogue stored under `out`; return the catalogue.
+
+    Every run appends one folder, named by its start, to each of `listings/`
+    (all cards, with the reason a card is rejected), `rejects/`, `catalog/` (the
+    whole catalogue after the run) and `summary/` (scraped, cleaned, error and
+    stored counts).  `runs/` lists the finished runs; an interrupted run is not
+    among them, and the next one starts from the last finished catalogue.  Pages
+    are parsed once.
     """
-    out = out or shared_path(spark, "catalog_ingest")
-    parsed = parsed_pages(spark, base_dir).checkpoint(eager=True)
-    rows = listings(parsed)
-    rows.filter(F.col("reason").isNotNull()).drop("fetched_at").write.parquet(f"{out}/rejects")
-    build_catalog(parsed, run_ts).write.parquet(f"{out}/catalog")
-    catalog = spark.read.parquet(f"{out}/catalog")
-    summary = C.ingest_summary(rows, catalog)
-    summary.write.parquet(f"{out}/summary")
-    for r in spark.read.parquet(f"{out}/summary").collect():
+    spark = pages.sparkSession
+    runs = read_if_written(spark, f"{out}/runs")
+    last = None if runs is None else runs.agg(F.max("run")).first()[0]
+    stored = (spark.createDataFrame([], C.CATALOG_SCHEMA) if last is None
+              else spark.read.parquet(f"{out}/catalog/{last}"))
+    run = f"{time.time_ns():020d}"
+    listings(parse_pages(pages)).write.parquet(f"{out}/listings/{run}")
+    rows = spark.read.parquet(f"{out}/listings/{run}")
+    rows.filter(F.col("reason").isNotNull()).drop("fetched_at").write.parquet(f"{out}/rejects/{run}")
+    C.upsert_catalog(stored, C.first_valid_per_url(rows), run_ts).write.parquet(f"{out}/catalog/{run}")
+    catalog = spark.read.parquet(f"{out}/catalog/{run}")
+    C.ingest_summary(rows, catalog).write.parquet(f"{out}/summary/{run}")
+    for r in spark.read.parquet(f"{out}/summary/{run}").collect():
         log.info("catalogue ingest %s: %d", r["metric"], r["value"])
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{out}/runs")
     return catalog
 
 

@@ -259,10 +259,10 @@ def revenue_as_sold(sales: DataFrame, history: DataFrame) -> DataFrame:
     Sales without a matching version are left out.
     """
     from starling.operators.keys import lookup_version
-    rows = lookup_version(sales, history, "product_id", "order_purchase_timestamp", keep=("category",))
+    rows = lookup_version(sales, history, "product_id", "order_purchase_timestamp", keep=("category_en",))
     rows = rows.filter(F.col("version_valid_from").isNotNull())
     ts = F.col("order_purchase_timestamp")
-    return rows.groupBy(F.col("category"), F.year(ts).alias("year"),
+    return rows.groupBy(F.col("category_en").alias("category"), F.year(ts).alias("year"),
                         F.month(ts).alias("month")).agg(
         F.sum("price").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("items"))
 
@@ -767,3 +767,39 @@ SELECT CAST(c // 12 AS INT) AS cohort_year, CAST(c % 12 + 1 AS INT) AS cohort_mo
        count(*) AS customers
 FROM active JOIN first USING (customer_unique_id) GROUP BY c, m - c
 """
+
+
+def product_pairs(items: DataFrame) -> DataFrame:
+    """Products that occur in the same order, with their lift.
+
+    lift is how many times more often the two meet than they would if
+    products were spread over the orders by chance.
+    """
+    baskets = items.select("order_id", "product_id").distinct()
+    orders = baskets.select("order_id").distinct().count()
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = a.join(b, "order_id").filter("product_a < product_b").groupBy("product_a", "product_b").agg(
+        F.count("*").alias("orders_together"))
+    sold = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sold.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                        (F.col("orders_together").cast("double") * orders / chance).alias("lift"))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products bought in one order, and how much more often than by chance."""
+    return product_pairs(read_tables(spark, base_dir)["order_items"])
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM mkt_order_items),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY 1)
+SELECT x.product_id, y.product_id, count(*), any_value(p.orders), any_value(q.orders),
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (any_value(p.orders)::DOUBLE * any_value(q.orders))
+FROM b x JOIN b y ON y.order_id = x.order_id AND x.product_id < y.product_id
+JOIN n p ON p.product_id = x.product_id JOIN n q ON q.product_id = y.product_id
+GROUP BY 1, 2
+"""

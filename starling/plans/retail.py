@@ -22,12 +22,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.functions.columns import UNKNOWN_KEY, date_key
 from starling.operators.maintenance import assign_keys, with_unknown_member
-from starling.session import shared_path
+from starling.session import checkpoint_root, shared_path
 from starling.sources.tables import read_table
 
 MONEY = "decimal(28,2)"
@@ -241,6 +241,11 @@ def load_retail(spark: SparkSession, src: dict, root: str, run_ts: dt.datetime,
     return out
 
 
+def _rate() -> Column:
+    """Local amount per unit of the base currency; NULL when there is no usable rate."""
+    return F.when(F.col("exchange_rate") != 0, F.col("exchange_rate"))
+
+
 def retail_profit_by_branch(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Sales, cost and profit in the base currency per branch and month.
 
@@ -264,17 +269,85 @@ def retail_profit_by_branch(spark: SparkSession, base_dir: str, root: str | None
         table.write.parquet(f"{root}/{name}")
         tables[name] = spark.read.parquet(f"{root}/{name}")
     lines = tables["fact_sales"].join(tables["dim_currency"], "currency_id", "left").withColumn("profit", F.col("sales") - F.col("cost"))
-    rate = F.when(F.col("exchange_rate") != 0, F.col("exchange_rate"))
     amounts = ("sales", "cost", "profit")
-    monthly = lines.withColumns({n: F.round(F.col(n) / rate, 2) for n in amounts}).groupBy(
+    monthly = lines.withColumns({n: F.round(F.col(n) / _rate(), 2) for n in amounts}).groupBy(
         "branch_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         F.count_distinct("order_id").alias("orders"),
         *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(28,2)").alias(n) for n in amounts],
-        F.count_if(rate.isNull()).alias("unconverted_lines"))
+        F.count_if(_rate().isNull()).alias("unconverted_lines"))
     return monthly.join(tables["dim_branch"], "branch_id", "left").select(
         "branch_id", "year", "month", "branch_name", "city", "orders", *amounts, "unconverted_lines")
 
 
+def categories_above(categories: DataFrame) -> DataFrame:
+    """(category_id, above): each category with itself and every one above it, once each, also in a cycle.
+
+    Paths are doubled in every step, so a tree of depth d takes log2(d) joins.
+    """
+    links = categories.join(categories.select(F.col("category_id").alias("above")), F.col("parent_id") == F.col("above"))
+    own = categories.select("category_id", F.col("category_id").alias("above"))
+    found, known = own.unionByName(links.select("category_id", "above")).distinct().checkpoint(), -1
+    while (size := found.count()) != known:
+        known = size
+        onward = found.select(F.col("category_id").alias("above"), F.col("above").alias("top"))
+        found = found.join(onward, "above").select("category_id", F.col("top").alias("above")).distinct().checkpoint()
+    return found
+
+
+def category_tree_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales and profit in the base currency of each category with everything below it.
+
+    Cancelled orders and lines whose currency has no rate do not count.  Lines
+    without a known category are summed in one row without id and name.
+    """
+    checkpoint_root(spark)
+    master = read_table(spark, base_dir, "retail_master")
+    currencies = master.filter("record_type = 'currency'").select(F.col("record_id").alias("currency_id"), "exchange_rate")
+    categories = master.filter("record_type = 'category'").select(
+        F.col("record_id").alias("category_id"), F.col("record_name").alias("category_name"), "parent_id")
+    products = master.filter("record_type = 'product'").select(
+        F.col("record_id").alias("product_id"), F.col("parent_id").alias("category_id"))
+    orders = read_table(spark, base_dir, "retail_orders").filter("status <> 'cancelled'").select("order_id", "currency_id")
+    sales = F.col("quantity") * F.col("unit_sale_price")
+    profit = sales - F.col("quantity") * F.col("unit_purchase_price")
+    lines = read_table(spark, base_dir, "retail_order_items").join(orders, "order_id").join(currencies, "currency_id")
+    sums = [F.sum(n).cast(MONEY).alias(n) for n in ("sales", "profit")] + [F.sum("lines").alias("lines")]
+    by_product = lines.filter(_rate().isNotNull()).select(
+        "product_id", F.round(sales / _rate(), 2).alias("sales"), F.round(profit / _rate(), 2).alias("profit"),
+        F.lit(1).alias("lines")).groupBy("product_id").agg(*sums)
+    placed = products.join(categories.select("category_id"), "category_id")
+    direct = by_product.join(placed, "product_id", "left").groupBy("category_id").agg(*sums)
+    total = direct.join(categories_above(categories), "category_id").groupBy(F.col("above").alias("category_id")).agg(*sums)
+    zero = lambda c, kind=MONEY: F.coalesce(c, F.lit(0)).cast(kind)
+    known = categories.join(direct.select("category_id", F.col("sales").alias("own_sales")), "category_id", "left").join(
+        total, "category_id", "left").select(
+        "category_id", "category_name", zero("own_sales").alias("own_sales"), zero("sales").alias("total_sales"),
+        zero("profit").alias("total_profit"), zero("lines", "bigint").alias("lines"))
+    return known.unionByName(direct.filter("category_id IS NULL").select(
+        "category_id", F.lit(None).cast("string").alias("category_name"), F.col("sales").alias("own_sales"),
+        F.col("sales").alias("total_sales"), F.col("profit").alias("total_profit"), "lines"))
+
+
+CATEGORY_TREE_PROFIT_SQL = """
+WITH RECURSIVE category AS (SELECT record_id AS id, record_name AS name, parent_id FROM retail_master WHERE record_type = 'category'),
+up AS (SELECT id, id AS above FROM category
+       UNION SELECT up.id, c.parent_id FROM up JOIN category c ON c.id = up.above WHERE c.parent_id IN (SELECT id FROM category)),
+lines AS (
+    SELECT k.id AS category, round((i.quantity * i.unit_sale_price)::DOUBLE / c.exchange_rate, 2)::DECIMAL(28,2) AS sales,
+           round((i.quantity * (i.unit_sale_price - i.unit_purchase_price))::DOUBLE / c.exchange_rate, 2)::DECIMAL(28,2) AS profit
+    FROM retail_order_items i JOIN retail_orders o USING (order_id)
+    JOIN retail_master c ON c.record_id = o.currency_id AND c.record_type = 'currency' AND c.exchange_rate <> 0
+    LEFT JOIN retail_master p ON p.record_id = i.product_id AND p.record_type = 'product'
+    LEFT JOIN category k ON k.id = p.parent_id
+    WHERE o.status <> 'cancelled')
+SELECT c.id, c.name, coalesce(sum(l.sales) FILTER (l.category = c.id), 0)::DECIMAL(28,2), coalesce(sum(l.sales), 0)::DECIMAL(28,2),
+       coalesce(sum(l.profit), 0)::DECIMAL(28,2), count(l.category)
+FROM category c JOIN up ON up.above = c.id LEFT JOIN lines l ON l.category = up.id GROUP BY c.id, c.name
+UNION ALL
+SELECT NULL, NULL, sum(sales)::DECIMAL(28,2), sum(sales)::DECIMAL(28,2), sum(profit)::DECIMAL(28,2), count(*)
+FROM lines WHERE category IS NULL HAVING count(*) > 0
+"""
+
 RETAIL_PROFIT_BY_BRANCH_SQL = """
 WITH lines AS (
     SELECT o.branch_id, year(o.order_date) AS year, month(o.order_date) AS month, o.order_id, nullif(c.exchange_rate, 0) AS rate,

@@ -3,11 +3,16 @@ its event values in event order; and a customer search."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.operators import scores as G
+from starling.session import shared_path
 from starling.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _grades(spark: SparkSession, base_dir: str) -> DataFrame:
     events = read_table(spark, base_dir, "events").select("user_id", "event_id", "value")
@@ -39,6 +44,20 @@ def widen_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.widen_scores(_grades(spark, base_dir))
 
 
+def import_score_sheet(spark: SparkSession, path: str, rejects: str | None = None) -> DataFrame:
+    """Students of a wide CSV sheet with their scores, mean and grade.
+
+    Rows without a whole number as `student_id` are written to `rejects` (by
+    default a new shared folder) and counted in the log.
+    """
+    sheet = spark.read.option("header", True).option("maxColumns", 1 << 20).csv(path)
+    lists, skipped = G.gather_scores(sheet)
+    rejects = rejects or shared_path(spark, "score_sheet_rejects")
+    skipped.write.parquet(rejects)
+    log.warning("%d rows without a student id are skipped; see %s", spark.read.parquet(rejects).count(), rejects)
+    return G.with_grades(lists)
+
+
 def search_customers(spark: SparkSession, base_dir: str, query: str = " Serena ") -> DataFrame:
     """Customer accounts whose city contains the query, or whose id equals it."""
     customers = read_table(spark, base_dir, "mkt_customers")

@@ -141,6 +141,26 @@ def load_fact_order_fulfillment(spark: SparkSession, base_dir: str, root: str |
     return _stored(spark, root, "order_fulfillment", mk.fact_order_fulfillment(src["orders"], src["customers"]))
 
 
+def refresh_fulfillment(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Bring orders that moved on, and new ones, into the stored fulfillment snapshot.
+
+    The snapshot is written as a new version, so a reader never sees half of a
+    refresh.  `change` tells whether an order was inserted, updated or left
+    unchanged; stored orders that `orders` lacks are kept.
+    """
+    name, columns = "order_progress", mk.FULFILLMENT_COLUMNS[:-1]
+    rows = mk.fulfillment_rows(orders).select(*columns)
+    stored = warehouse.read_dim(name)
+    if stored is None:
+        return warehouse.write_dim(name, rows.withColumn("change", F.lit("inserted")))
+    old = stored.select("order_id", F.struct(*columns).alias("old"))
+    both = rows.select("order_id", F.struct(*columns).alias("new")).join(old, "order_id", "full_outer")
+    change = F.when(F.col("old").isNull(), "inserted").when(
+        F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old")), "updated").otherwise("unchanged")
+    return warehouse.write_dim(name, both.select(F.coalesce("new", "old").alias("row"), change.alias("change")).select(
+        "row.*", "change"))
+
+
 def load_fact_payments(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Store payments per (order, sequence) with repaired instalments and zero-value flag."""
     src = read_tables(spark, base_dir)

@@ -9,6 +9,7 @@ columns and joins.
 
 from __future__ import annotations
 
+import logging
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -17,6 +18,11 @@ from pyspark.sql import DataFrame
 
 from starling.session import ship_code
 
+log = logging.getLogger(__name__)
+
+# Elements that never have an end tag.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+
 PAGE_SCHEMA = (
     "page_id long, url string, fetched_at timestamp_ntz, title string, next_url string, "
     "links array<struct<link_pos:int, text:string, href:string>>, "
@@ -33,32 +39,37 @@ class _PageParser(HTMLParser):
         self.title, self.next_href = [], None
         self.links, self.cards = [], []
         self._in_title = False
-        self._side_depth = None      # tag depth of div.side_categories
-        self._ul_depth = 0           # nested <ul> inside the side menu
+        self._open = []              # names of the open elements
+        self._side = None            # how many were open around div.side_categories
         self._link = None            # side-menu anchor being read
         self._card = None            # product card being read
-        self._card_depth = None
         self._field = None           # card field whose text is being read
         self._in_h3 = False
         self._in_next = False
-        self._depth = 0
+
+    def _menu_level(self) -> int:
+        """How many lists of the side menu are open here; 0 outside the menu."""
+        return 0 if self._side is None else self._open[self._side:].count("ul")
+
+    def handle_startendtag(self, tag, attrs):
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID:
+            self.handle_endtag(tag)
 
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
         classes = (a.get("class") or "").split()
-        self._depth += 1
+        if tag not in VOID:
+            self._open.append(tag)
         if tag == "title":
             self._in_title = True
-        elif tag == "div" and "side_categories" in classes and self._side_depth is None:
-            self._side_depth = self._depth
-        elif tag == "ul" and self._side_depth is not None:
-            self._ul_depth += 1
-        elif tag == "a" and self._side_depth is not None and self._ul_depth == 2:
+        elif tag == "div" and "side_categories" in classes and self._side is None:
+            self._side = len(self._open) - 1
+        elif tag == "a" and self._menu_level() == 2:
             self._link = {"href": a.get("href"), "text": []}
         elif tag == "article" and "product_pod" in classes:
-            self._card = {"title_attr": None, "link_text": [], "href": None, "price": [], "rating": "",
+            self._card = {"title_attr": None, "link_text": [], "href": None, "price": [], "rating": None,
                           "availability": [], "image": "", "has_link": False}
-            self._card_depth = self._depth
         elif self._card is not None:
             if tag == "h3":
                 self._in_h3 = True
@@ -71,14 +82,12 @@ class _PageParser(HTMLParser):
                 self._field = "price"
             elif tag == "p" and "availability" in classes:
                 self._field = "availability"
-            elif tag == "p" and "star-rating" in classes:
+            elif tag == "p" and "star-rating" in classes and self._card["rating"] is None:
                 self._card["rating"] = classes[1] if len(classes) > 1 else ""
         if tag == "li" and "next" in classes:
             self._in_next = True
         elif tag == "a" and self._in_next and self.next_href is None:
             self.next_href = a.get("href")
-        if tag in ("br", "img", "meta", "link", "input", "hr"):
-            self._depth -= 1
 
     def handle_endtag(self, tag):
         if tag == "title":
@@ -86,10 +95,6 @@ class _PageParser(HTMLParser):
         elif tag == "a" and self._link is not None:
             self.links.append(self._link)
             self._link = None
-        elif tag == "ul" and self._side_depth is not None and self._ul_depth > 0:
-            self._ul_depth -= 1
-        elif tag == "div" and self._side_depth is not None and self._depth == self._side_depth:
-            self._side_depth = None
         elif tag == "li":
             self._in_next = False
         if self._card is not None:
@@ -101,7 +106,11 @@ class _PageParser(HTMLParser):
                 if self._card["has_link"]:
                     self.cards.append(self._card)
                 self._card, self._field, self._in_h3 = None, None, False
-        self._depth -= 1
+        if tag in self._open:  # also closes the elements left open inside it
+            while self._open.pop() != tag:
+                pass
+            if self._side is not None and len(self._open) <= self._side:
+                self._side = None
 
     def handle_data(self, data):
         if self._in_title:
@@ -122,16 +131,16 @@ def parse_page(url: str, html: str) -> dict:
     try:
         p.feed(html or "")
         p.close()
-    except Exception:  # a malformed tail keeps what was parsed before it
-        pass
+    except AssertionError as fault:  # the parser's own fault on a malformed tail; what came before it is kept
+        log.warning("page %s is parsed only in part: %s", url, fault)
     links = [{"link_pos": i + 1, "text": _ws("".join(lk["text"])),
               "href": urljoin(url, lk["href"]) if lk["href"] else None}
              for i, lk in enumerate(p.links)]
     cards = []
     for i, c in enumerate(p.cards):
-        title = c["title_attr"] if c["title_attr"] is not None else "".join(c["link_text"])
+        title = c["title_attr"] or "".join(c["link_text"])
         cards.append({
-            "card_pos": i + 1, "title": _ws(title), "price": _ws("".join(c["price"])), "rating": c["rating"],
+            "card_pos": i + 1, "title": _ws(title), "price": _ws("".join(c["price"])), "rating": c["rating"] or "",
             "availability": _ws("".join(c["availability"])),
             "product_href": urljoin(url, c["href"]) if c["href"] else "",
             "image_src": urljoin(url, c["image"]) if c["image"] else ""})

@@ -7,6 +7,7 @@ import pytest
 
 from starling.operators import catalog as C
 from starling.plans import catalog as K
+from starling.session import shared_path
 from starling.sources.html import parse_page
 from tests.conftest import data_root
 
@@ -62,14 +63,14 @@ def test_ingest_keeps_first_valid_card_per_url(spark, folder):
         for c in p["cards"]:
             cards.append(((at, pid, c["card_pos"]), c, category))
     cards.sort(key=lambda x: x[0])
-    words = {"one": 1, "two": 2, "three": 3, "four": 4, "five": 5}
+    words = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
     import re
     expected = {}
     for _, c, category in cards:
         m = re.search(r"\d+(?:\.\d+)?", c["price"].replace(",", ""))
-        ok = c["title"] and c["product_href"] and category and m and c["rating"].lower() in words
+        ok = c["title"] and c["product_href"] and category and m and c["rating"] in words
         if ok and c["product_href"] not in expected:
-            expected[c["product_href"]] = (c["title"], float(m.group(0)), words[c["rating"].lower()], category)
+            expected[c["product_href"]] = (c["title"], float(m.group(0)), words[c["rating"]], category)
     got = {r["product_url"]: (r["title"], r["price"], r["rating"], r["category"])
            for r in K.ingest_catalog(spark, base, dt.datetime(2018, 10, 1)).collect()}
     assert got == expected
@@ -99,7 +100,7 @@ def test_parser_tolerates_broken_markup():
 def test_clean_listings_and_links_match_python(spark, folder):
     import re
     base = f"{data_root()}/{folder}"
-    words = {"one": 1, "two": 2, "three": 3, "four": 4, "five": 5}
+    words = {"One": 1, "Two": 2, "Three": 3, "Four": 4, "Five": 5}
     expected, links = set(), set()
     for pid, url, html, _ in pages(base):
         p = parse_page(url, html)
@@ -109,9 +110,9 @@ def test_clean_listings_and_links_match_python(spark, folder):
                 links.add((pid, lk["link_pos"], lk["text"], lk["href"]))
         for c in p["cards"]:
             m = re.search(r"\d+(?:\.\d+)?", c["price"].replace(",", ""))
-            rating = words.get(c["rating"].lower())
+            rating = words.get(c["rating"])
             avail = c["availability"]
-            avail = "Out of stock" if "Out of stock" in avail else "In stock" if "In stock" in avail else avail
+            avail = "In stock" if "In stock" in avail else "Out of stock" if "Out of stock" in avail else avail
             if not (c["title"] and c["product_href"] and category):
                 reason = "missing_required"
             elif not m:
@@ -135,3 +136,26 @@ def test_upserting_the_same_batch_changes_only_the_stamp(spark):
         return sorted(tuple(r) for r in df.drop("scraped_at").collect())
     assert strip(first) == strip(second)
     assert {r[0] for r in second.select("scraped_at").distinct().collect()} == {dt.datetime(2018, 10, 2)}
+
+
+def test_menu_ends_with_its_division_whatever_is_left_open():
+    # Made-up page: list items without end tags, a self-closed break, and links in the footer.
+    html = """<div class="side_categories"><ul><li><a href="all">Books</a><ul><li><a href="x">X</a><br/><li><a href="y">Y</a>
+    </ul></ul></div><ul><li><ul><li><a href="help">Help</a></li></ul></li></ul>
+    <article class="product_pod"><h3><a href="b" title="">Text</a></h3></article>"""
+    page = parse_page("http://shop.example/", html)
+    assert [link["text"] for link in page["links"]] == ["X", "Y"] and page["cards"][0]["title"] == "Text"
+
+
+def test_a_second_crawl_updates_the_stored_catalogue(spark):
+    # Made-up pages: the second crawl changes one price, breaks one card and brings a new book.
+    card = '<article class="product_pod"><p class="star-rating One"></p><h3><a href="{}">{}</a></h3><p class="price_color">{}</p></article>'
+    page = lambda *books: "<title>Art | Shop</title>" + "".join(card.format(b[0], b[0], b[1]) for b in books)
+    crawl = lambda day, html: spark.createDataFrame(
+        [(day, "http://shop.example/", html, dt.datetime(2020, 1, day))], "page_id long, url string, html string, fetched_at timestamp_ntz")
+    out, days = shared_path(spark, "catalog"), [dt.datetime(2020, 1, n) for n in (1, 2)]
+    K.ingest_pages(crawl(1, page(("a", "1"), ("b", "2"), ("c", "3"))), days[0], out)
+    for _ in range(2):  # repeating a run changes nothing
+        stored = K.ingest_pages(crawl(2, page(("a", "5"), ("b", "none"), ("d", "4"))), days[1], out)
+        assert sorted((r["title"], r["price"], r["scraped_at"]) for r in stored.collect()) == [
+            ("a", 5.0, days[1]), ("b", 2.0, days[0]), ("c", 3.0, days[0]), ("d", 4.0, days[1])]

@@ -1,7 +1,8 @@
 """Change sets and row validation on small made-up tables."""
 
-from starling.operators.changes import apply_changes, validate_rows
-from tests.conftest import rows_of
+from starling.operators.changes import apply_accepted, apply_changes, judge_changes, validate_rows
+from starling.plans import customers
+from tests.conftest import duck, rows_of
 
 
 def test_change_set_rules(spark):
@@ -77,3 +78,38 @@ def test_csv_round_trip_and_rejects(spark, tmp_path):
                                           required=["student_id"])
     assert rows_of(rows) == [(1, "Ann, Jr.", 90.5), (3, 'Cy "Q"', None)]
     assert [r["student_id"] for r in rejects.collect()] == ["x"]
+
+
+def test_incomplete_changes_are_rejected_and_change_nothing(spark):
+    # Made-up log: an incomplete insert does not make the key exist for the changes after it.
+    table = spark.createDataFrame([("k1", "x")], "id string, name string")
+    log = spark.createDataFrame([
+        (1, "insert", "k2", ["name"], None), (2, "patch", "k2", ["name"], "a"), (3, "insert", "k2", ["name"], "b"),
+        (4, "patch", "k2", None, "ignored"), (5, "patch", "k1", ["name"], None), (6, "delete", "k1", None, None),
+        (7, "Insert", "k1", ["name"], "c"), (8, "patch", "k1", ["name"], None), (9, "insert", "k2", ["name"], "d"),
+    ], "at long, op string, id string, set_fields array<string>, name string")
+    judged = judge_changes(table, log, "id", "at", "patch", ["name"])
+    assert [r["reason"] for r in judged.orderBy("at").collect()] == [
+        "missing_field", "unknown_key", None, None, "missing_field", None, "unknown_op", "unknown_key", "duplicate_key"]
+    assert rows_of(apply_accepted(table, judged.filter("reason IS NULL"), "id", ["name"], "at", "patch")) == [("k2", "b")]
+
+
+def test_customer_log_against_replay(spark, sf_dir):
+    con, fields = duck(sf_dir), customers.FIELDS
+    present = {r[0] for r in con.execute("SELECT customer_id FROM mkt_customers").fetchall()}
+    expected = {}
+    for at, op, key, names, *values in con.execute(
+            f"SELECT change_id, op, customer_id, set_fields, {', '.join(fields)} FROM mkt_customer_changes ORDER BY change_id").fetchall():
+        given = {f: v for f, v in zip(fields, values, strict=True) if f in (names or [])}
+        if op not in ("insert", "patch", "delete"):
+            reason = "unknown_op"
+        elif op == "insert":
+            complete = len(given) == len(fields) and None not in given.values()
+            reason = "missing_field" if not complete else "duplicate_key" if key in present else None
+        else:
+            reason = "unknown_key" if key not in present else "missing_field" if op == "patch" and None in given.values() else None
+        if reason is None:
+            (present.discard if op == "delete" else present.add)(key)
+        expected[at] = reason
+    assert {r["change_id"]: r["reason"] for r in customers.customer_change_outcomes(spark, sf_dir).collect()} == expected
+    assert {r["customer_id"] for r in customers.apply_change_set(spark, sf_dir).collect()} == present

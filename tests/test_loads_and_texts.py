@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from starling.operators.ranking import global_row_number
 from starling.operators.scores import search
 from starling.plans import marketplace as mk
-from starling.plans import retail, star
+from starling.plans import reports, retail, star
 from starling.plans.streams import streaming_order_ingest
+from starling.plans.warehouse import Warehouse
 from starling.session import shared_path
 from starling.sources.files import read_csv, write_csv
 from starling.sources.tables import read_if_written, read_table
@@ -67,3 +68,28 @@ def test_only_a_missing_table_reads_as_none(spark, tmp_path):
 
 def test_branch_profit(spark, sf_dir):
     assert_same_as_sql(retail.retail_profit_by_branch(spark, sf_dir), retail.RETAIL_PROFIT_BY_BRANCH_SQL, sf_dir)
+
+
+def test_category_tree_and_product_pairs(spark, sf_dir):
+    assert_same_as_sql(retail.category_tree_profit(spark, sf_dir), retail.CATEGORY_TREE_PROFIT_SQL, sf_dir)
+    assert_same_as_sql(reports.products_bought_together(spark, sf_dir), reports.PRODUCTS_BOUGHT_TOGETHER_SQL, sf_dir)
+
+
+def test_categories_above_ends_in_a_cycle(spark):
+    tree = spark.createDataFrame([(1, 3), (2, 1), (3, 2), (4, 3), (5, 9)], "category_id long, parent_id long")
+    above = rows_of(retail.categories_above(tree))
+    assert above == sorted([(a, b) for a in (1, 2, 3, 4) for b in (1, 2, 3)] + [(4, 4), (5, 5)])
+
+
+def test_refresh_updates_orders_that_moved_on(spark, small_dir):
+    orders, warehouse = read_table(spark, small_dir, "mkt_orders"), Warehouse(spark, shared_path(spark, "progress"))
+    moved = F.col("order_id") < "8"
+    star.refresh_fulfillment(warehouse, orders.filter("order_id < 'c'").withColumn(
+        "order_approved_at", F.when(~moved, F.col("order_approved_at"))))
+    changes = star.refresh_fulfillment(warehouse, orders)
+    fact = mk.fact_order_fulfillment(orders, read_table(spark, small_dir, "mkt_customers")).drop("customer_found")
+    assert rows_of(changes.drop("change")) == rows_of(fact)
+    expected = fact.select("order_id", F.when(F.col("order_id") >= "c", "inserted").when(
+        moved & (F.col("approved_date_key") != -1), "updated").otherwise("unchanged").alias("change"))
+    assert rows_of(changes.select("order_id", "change")) == rows_of(expected)
+    assert rows_of(star.refresh_fulfillment(warehouse, orders).select("change").distinct()) == [("unchanged",)]

@@ -60,3 +60,12 @@ def test_append_rejects_out_of_range(spark):
     assert got[1][:2] == ((90.0, 80.0, 70.0), 1) and got[1][2:] == (80.0, "B")
     assert got[5] == ((95.0,), 0, 95.0, "A")
     assert got[2][:2] == ((), 0)
+
+
+def test_score_sheet(spark, tmp_path):
+    # Made-up sheet with cells that are no scores and a row without a whole number as id.
+    (tmp_path / "sheet.csv").write_text("student_id,grade1,name,grade2,grade10,grade_note\n1,90,Ann,,80.5,seen\n"
+                                        "2,NaN,Bo,101,7d,seen\nx12,75,Cy,,,seen\n,1,,2,3,seen\n")
+    got = S.import_score_sheet(spark, str(tmp_path / "sheet.csv"), str(tmp_path / "rejects"))
+    assert sorted(map(tuple, got.collect())) == [(1, [90.0, 80.5], 85.25, "B"), (2, [], 0.0, "F")]
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 2
