@@ -132,6 +132,20 @@ def test_repeated_passages_go_but_for_the_first(spark, odd):
     assert all(not r["removed"] for r in passages.remove_repeats(odd).collect())
 
 
+def test_passages_pasted_into_sentences_are_found(spark):
+    shared = [words(200 + n, 50 + 3 * n) for n in range(11)]
+    texts = [(n, f"{words(300 + n, 30)} {s} {words(320 + n, 30)}.") for n, s in enumerate(shared)]
+    texts += [(100 + n, f"{words(340 + n, 33)} {s} {words(360 + n, 27)}.") for n, s in enumerate(shared)]
+    echo = " ".join(["again and"] * 40)
+    found = by_id(passages.remove_repeats(spark.createDataFrame([*texts, (200, echo)], DOCS)))
+    for n, s in enumerate(shared):
+        assert found[n]["text"] == texts[n][1]
+        kept = found[100 + n]["text"]
+        assert kept.startswith(words(340 + n, 33)) and kept.endswith(f"{words(360 + n, 27)}.")
+        assert len(kept.split()) - 60 <= 2 * (passages.GAP_WORDS - 1)
+    assert len(found[200]["text"].split()) >= passages.WINDOW_WORDS
+
+
 def test_boilerplate_is_relative_to_the_host(spark, odd):
     rows = [(n, "a", f"Menu \n{words(n, 9)}") for n in range(20)] + [(100 + n, "b", f"{words(n, 9)}{'\nmenu' * (n < 3)}") for n in range(60)]
     rows += [(200 + n, "a", "Copied page\nof one text") for n in range(30)] + [(300, None, None)]
