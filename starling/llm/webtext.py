@@ -6,12 +6,13 @@ the pages agree on its presentation (the elements directly inside it) and on
 its content (the text inside it).  A node's importance is the normalised
 entropy of these counts: near 1 if every page has its own, 0 if all pages
 show the same.  Branches of low importance are the site's furniture and are
-removed from every page.
+removed from every page, inside articles too.
 
 Names settle what counts cannot.  A node whose tag, class or role says that it
 is a menu, an advert, a footer or the like has importance 0 even if its text
 changes from page to page, and one that says it holds the article has
-importance 1; what lies outside it is then not part of the article.
+importance 1; what lies outside it is then not part of the article, and what
+lies inside it is judged by the counts.
 """
 
 from __future__ import annotations
@@ -76,6 +77,7 @@ class Block:
     text: str
     kind: int
     branch: tuple[int, ...]  # style tree nodes from the root down
+    inner: tuple[int, ...]  # those below the element that says it holds the article; all without one
 
 
 def _kind(tag: str, attributes: str, outer: int) -> int:
@@ -115,8 +117,10 @@ def read_page(page: str) -> tuple[list[Block], dict[int, tuple[int, int]]]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            branch = tuple(e.node for e in stack if e.node)
-            blocks.append(Block(text, next(e.kind for e in reversed(stack) if e.node or e is stack[0]), branch))
+            nested = [e for e in stack if e.node]
+            branch = tuple(e.node for e in nested)
+            below = next((n for n, e in enumerate(nested, 1) if e.kind == ARTICLE), 0)
+            blocks.append(Block(text, nested[-1].kind if nested else OPEN, branch, branch[below:]))
             for node in branch:
                 content.setdefault(node, []).append(text)
 
@@ -247,9 +251,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 def article(page: str, furniture: frozenset[int] = frozenset()) -> str:
     """The page's main text, without the branches named in `furniture`.
 
-    If some element says that it holds the article, only such elements count
-    and all of their text is kept but for furniture by name.
+    If some element says that it holds the article, only such elements count.
+    One in which every branch is furniture is a text that the site shows on
+    many pages, and stays whole.
     """
     blocks, _ = read_page(page)
     named = [b for b in blocks if b.kind == ARTICLE]
-    return "\n\n".join(b.text for b in named or blocks if b.kind == ARTICLE or furniture.isdisjoint(b.branch))
+    kept = [b for b in named or blocks if furniture.isdisjoint(b.inner)]
+    return "\n\n".join(b.text for b in kept or named)

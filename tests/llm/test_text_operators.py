@@ -239,3 +239,10 @@ def test_articles_without_furniture(spark):
     found = by_id(webtext.main_text(spark.createDataFrame(plain + odd, "page_id long, url string, html string")))
     assert all(found[n]["text"] == words(n, 9) for n in range(12))
     assert found[20]["text"] == found[22]["text"] == "" and found[21]["text"] == "<"
+
+
+def test_repeated_boxes_inside_articles_go(spark):
+    pages = [(n, "http://h.example/x", f"<article><p>{words(n, 9)}</p><div><p>Follow us</p></div></article>") for n in range(12)]
+    pages += [(20 + n, "http://same.example/", f"<main><p>One text</p></main><p>{n}</p>") for n in range(12)]
+    found = by_id(webtext.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")))
+    assert all(found[n]["text"] == words(n, 9) and found[20 + n]["text"] == "One text" for n in range(12))
