@@ -12,7 +12,8 @@ Names settle what counts cannot.  A node whose tag, class or role says that it
 is a menu, an advert, a footer or the like has importance 0 even if its text
 changes from page to page, and one that says it holds the article has
 importance 1; what lies outside it is then not part of the article, and what
-lies inside it is judged by the counts.
+lies inside it is judged by the counts.  A form or a box named as furniture that
+holds most of the page's text is a wrapper around the page, not furniture.
 """
 
 from __future__ import annotations
@@ -57,11 +58,19 @@ FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner",
                    "comments", "consent", "cookie", "cookies", "disqus", "footer", "login", "menu", "modal", "nav", "navbar",
                    "navigation", "newsletter", "notice", "popup", "promo", "related", "reply", "respond", "share", "sharing",
                    "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# A class name is furniture if it has such a word and otherwise only words of these: 'site-footer', but not 'with-sidebar'.
+PLAIN_WORDS = {"area", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form", "global", "icons",
+               "inner", "item", "left", "link", "links", "list", "main", "page", "post", "posts", "primary", "right", "secondary",
+               "section", "site", "text", "top", "wrap", "wrapper"}
+# What these hold is never the page's article, however long it is.
+OTHER_TEXTS = {"ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "disqus", "promo", "related", "reply",
+               "respond", "sponsor", "sponsored"}
 # Above an article these are the site's; inside it they head the text.
 OUTER_FURNITURE = {"header", "masthead"}
 ARTICLE_TAGS, ARTICLE_ROLES = {"article", "main"}, {"main", "article"}
 
-FURNITURE, OPEN, ARTICLE = 0, 1, 2
+# Text that is WRAPPED lies in furniture which may turn out to hold the page.
+FURNITURE, WRAPPED, OPEN, ARTICLE = 0, 1, 2, 3
 
 
 @dataclass
@@ -70,6 +79,7 @@ class Element:
     node: int  # its place in the style tree
     kind: int
     inside: list[str] = field(default_factory=list)  # tags directly inside, for its presentation
+    wrapper: int = 0  # where its tag begins, if it may be a wrapper around the page
 
 
 @dataclass
@@ -80,38 +90,67 @@ class Block:
     inner: tuple[int, ...]  # those below the element that says it holds the article; all without one
 
 
-def _kind(tag: str, attributes: str, outer: int) -> int:
+def _furniture_words(names: str) -> set[str]:
+    """The words that make one of the class names, or the id, furniture."""
+    found = set()
+    for name in names.lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words <= FURNITURE_WORDS | OUTER_FURNITURE | PLAIN_WORDS:
+            found |= words - PLAIN_WORDS
+    return found
+
+
+def _kind(tag: str, attributes: str, outer: int, wraps_page: bool = False) -> int:
     """Whether the element's names make it furniture, an article, or neither."""
-    if outer == FURNITURE or tag in FURNITURE_TAGS:
+    if outer == FURNITURE or tag in FURNITURE_TAGS - {"form"}:
         return FURNITURE
     given = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
     role = given.get("role", "").lower()
-    words = set(re.findall(r"[a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower()))
+    words = _furniture_words(f"{given.get('class', '')} {given.get('id', '')}")
     if tag in ARTICLE_TAGS or role in ARTICLE_ROLES:
-        return FURNITURE if words & FURNITURE_WORDS else ARTICLE
-    if tag not in {"html", "body"} and (role in FURNITURE_ROLES or words & FURNITURE_WORDS):
-        return FURNITURE
-    if outer != ARTICLE and (tag in OUTER_FURNITURE or words & OUTER_FURNITURE) and tag not in {"html", "body"}:
+        if not words & FURNITURE_WORDS or wraps_page:
+            return ARTICLE
+        return FURNITURE if words & OTHER_TEXTS else WRAPPED
+    if wraps_page or tag in {"html", "body"}:
+        return outer
+    if words & OTHER_TEXTS:
         return FURNITURE
+    if tag == "form" or role in FURNITURE_ROLES or words & FURNITURE_WORDS:
+        return WRAPPED
+    if outer != ARTICLE and (tag in OUTER_FURNITURE or words & OUTER_FURNITURE):
+        return WRAPPED
     return outer
 
 
-def read_page(page: str) -> tuple[list[Block], dict[int, tuple[int, int]]]:
+def read_page(page: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[Block], dict[int, tuple[int, int]]]:
     """The page's blocks of text in order, and per style tree node its presentation and content as hashes.
 
     Text inside furniture is left out.  Tags may be missing or wrongly nested:
     an end tag without a beginning is skipped, and open elements end with the
-    page.
+    page.  `wrappers` are the places of tags that wrap the page; they are found
+    by a first reading.
     """
     blocks: list[Block] = []
+    wrapped: dict[int, int] = {}  # by place of the tag: characters inside
+    total = 0
     stack = [Element("", 0, OPEN)]
     looks: dict[int, list[str]] = {}
     content: dict[int, list[str]] = {}
     pieces: list[str] = []
 
     def take(text: str) -> None:
-        if stack[-1].kind != FURNITURE:
+        nonlocal total
+        kind = stack[-1].kind
+        if kind == FURNITURE:
+            return
+        if kind != WRAPPED:
             pieces.append(text)
+        size = len(text.strip())
+        if size and not wrappers:
+            total += size
+            for element in stack:
+                if element.wrapper:
+                    wrapped[element.wrapper] = wrapped.get(element.wrapper, 0) + size
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -155,7 +194,8 @@ def read_page(page: str) -> tuple[list[Block], dict[int, tuple[int, int]]]:
                 named = next((a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes) if name.lower() == "class"), "")
                 stack[-1].inside.append(tag)
                 node = xxhash.xxh64_intdigest(f"{stack[-1].node}/{tag}.{named}") >> 1 or 1
-                stack.append(Element(tag, node, _kind(tag, attributes, stack[-1].kind)))
+                kind = _kind(tag, attributes, stack[-1].kind, place in wrappers)
+                stack.append(Element(tag, node, kind, wrapper=place if kind == WRAPPED else 0))
         elif tag == "br":
             take(" ")
         elif tag not in VOID and not attributes.endswith("/"):
@@ -163,6 +203,9 @@ def read_page(page: str) -> tuple[list[Block], dict[int, tuple[int, int]]]:
     take(page[place:])
     end_block()
     close(1)
+    around = frozenset(start for start, size in wrapped.items() if 2 * size > total)
+    if around:
+        return read_page(page, around)
     digest = lambda parts: xxhash.xxh64_intdigest("\n".join(parts)) >> 1
     return blocks, {node: (digest(looks[node]), digest(content[node])) for node in content}
 

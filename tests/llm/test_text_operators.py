@@ -246,3 +246,13 @@ def test_repeated_boxes_inside_articles_go(spark):
     pages += [(20 + n, "http://same.example/", f"<main><p>One text</p></main><p>{n}</p>") for n in range(12)]
     found = by_id(webtext.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")))
     assert all(found[n]["text"] == words(n, 9) and found[20 + n]["text"] == "One text" for n in range(12))
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class='page with-sidebar'", "div class=elementor-widget", "div class=widget"])
+def test_wrappers_around_the_page_are_not_furniture(wrapper):
+    end = wrapper.split()[0]
+    text = words(1, 40)
+    for body in (f"<p>{text}</p>", f"<article><p>{text}</p></article>"):
+        page = f"<body><div class=site-footer>Imprint</div><{wrapper}>{body}<div class=comment-body>{words(2, 90)}</div></{end}></body>"
+        assert webtext.article(page) == text
+    assert webtext.article(f"<{wrapper}><article>Short</article></{end}><p>{text}</p>") == "Short"
