@@ -27,14 +27,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.common import map_batches, pick
+from starling.llm.common import map_batches, pick, store
 from starling.llm.tokens import texts_of
 
 PRESENTATION_WEIGHT = 0.1  # of a node's importance; the rest is content
 LEAST_IMPORTANCE = 0.3
 LEAST_PAGES = 8  # a node on fewer pages of its host is never judged by counts
-LEAST_SHARE = 0.001  # of the host's pages, which bounds the nodes kept per host
-SALTS = 16
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
@@ -234,27 +232,29 @@ def _implied_end(stack: list[Element], tag: str) -> int:
 def _with_host(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
     rows = pick(pages, id=id_col, url=url_col, html=html_col)
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    return rows.withColumn("host", F.coalesce(host, F.lit("")))
+    return rows.withColumns({"host": F.coalesce(host, F.lit("")), "page": F.xxhash64("html")})
 
 
-def node_importance(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, node, pages, importance) of every node of every host's style tree.
+def page_nodes(rows: DataFrame) -> DataFrame:
+    """(host, page, nodes) of every different page of a host: its style tree nodes with their presentation and content."""
+    def run(batch: pa.RecordBatch) -> dict:
+        found = [[{"node": node, "presentation": presentation, "content": content}
+                  for node, (presentation, content) in read_page(page)[1].items()] for page in texts_of(batch.column("html"))]
+        kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("node", "presentation", "content")]))
+        return {"host": batch.column("host"), "page": batch.column("page"), "nodes": pa.array(found, kind)}
+
+    made = map_batches(rows.select("host", "page", "html"), run,
+                       "host string, page bigint, nodes array<struct<node:bigint,presentation:bigint,content:bigint>>")
+    return made.dropDuplicates(["host", "page"])
+
+
+def node_importance(nodes: DataFrame) -> DataFrame:
+    """(host, node, pages, importance) of every node of every host's style tree, from the nodes of its pages.
 
     With p the share of each variant among a node's m pages, its entropy is
     the sum of -p log_m p, 1 for a single page.
     """
-    rows = _with_host(pages, id_col, url_col, html_col).select("host", "html")
-
-    def run(batch: pa.RecordBatch) -> dict:
-        out: dict[str, list] = {"host": [], "node": [], "presentation": [], "content": []}
-        for host, page in zip(batch.column("host").to_pylist(), texts_of(batch.column("html")), strict=True):
-            for node, (presentation, content) in read_page(page)[1].items():
-                for name, value in zip(out, (host, node, presentation, content), strict=True):
-                    out[name].append(value)
-        types = {"host": pa.string()}
-        return {name: pa.array(values, types.get(name, pa.int64())) for name, values in out.items()}
-
-    seen = map_batches(rows, run, "host string, node bigint, presentation bigint, content bigint")
+    seen = nodes.select("host", F.inline("nodes"))
     variants = seen.select("host", "node", F.explode(F.array(
         F.struct(F.lit(PRESENTATION_WEIGHT).alias("weight"), F.col("presentation").alias("variant")),
         F.struct(F.lit(1 - PRESENTATION_WEIGHT).alias("weight"), F.col("content").alias("variant")))).alias("v"))
@@ -272,16 +272,12 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     an article.  Pages without a readable host share one style tree.  Repeated
     rows stay repeated.
     """
-    importance = node_importance(pages, id_col, url_col, html_col)
-    hosts = importance.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    furniture = (
-        importance.filter((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES)).join(hosts, "host")
-        .filter(F.col("pages") >= LEAST_SHARE * F.col("host_pages"))
-        .groupBy("host").agg(F.sort_array(F.collect_set("node")).alias("furniture"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    )
-    rows = _with_host(pages, id_col, url_col, html_col).withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
-    rows = rows.join(furniture, ["host", "salt"], "left").select("id", "url", "html", "furniture")
+    rows = _with_host(pages, id_col, url_col, html_col)
+    nodes = store(page_nodes(rows), "page-nodes")
+    low = node_importance(nodes).filter((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES)).select("host", "node")
+    furniture = nodes.select("host", "page", F.explode("nodes.node").alias("node")).join(low, ["host", "node"])
+    furniture = furniture.groupBy("host", "page").agg(F.collect_set("node").alias("furniture"))
+    rows = rows.join(furniture, ["host", "page"], "left").select("id", "url", "html", "furniture")
 
     def run(batch: pa.RecordBatch) -> dict:
         made = [article(page, frozenset(removed or ())) for page, removed

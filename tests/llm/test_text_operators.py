@@ -256,3 +256,10 @@ def test_wrappers_around_the_page_are_not_furniture(wrapper):
         page = f"<body><div class=site-footer>Imprint</div><{wrapper}>{body}<div class=comment-body>{words(2, 90)}</div></{end}></body>"
         assert webtext.article(page) == text
     assert webtext.article(f"<{wrapper}><article>Short</article></{end}><p>{text}</p>") == "Short"
+
+
+def test_rare_templates_of_large_hosts_are_cleaned(spark):
+    plain = spark.range(100, 9100).selectExpr("id page_id", "'http://h.example/' url", "concat('<p>Page ', id, '</p>') html")
+    rare = [(n, "http://h.example/", f"<div class=old><p>{words(n, 9)}</p><div>Join us</div></div>") for n in range(8)]
+    found = webtext.main_text(plain.unionByName(spark.createDataFrame(rare, plain.schema))).filter("id < 100")
+    assert {n: row["text"] for n, row in by_id(found).items()} == {n: words(n, 9) for n in range(8)}
