@@ -2,7 +2,8 @@
 
 For every host, the share of its pages that contain a line is compared with a
 ratio; lines above it are dropped from all pages of that host.  Equal pages
-count as one, so the copies of a page do not make its lines boilerplate.
+and near copies of a page count as one, so the copies of an article do not
+make its lines boilerplate.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.common import pick
+from starling.llm.common import pick, store
+from starling.llm.simhash import near_duplicates
 
 RATIO = 0.1
 LEAST_PAGES = 5
@@ -30,9 +32,14 @@ def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str =
     """
     pages = pick(docs, host=host_col, text=text_col).filter("text is not null").select(
         F.coalesce("host", F.lit("")).alias("host"), F.xxhash64("text").alias("page"), "text")
-    totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("host_pages"))
+    copies = near_duplicates(pages, "page", "text").filter("id <> component").select(F.col("id").alias("page"), "component").distinct()
+    copies = store(copies, "page-copies")
     lines = F.transform(F.split("text", "\n"), lambda line: F.when(F.trim(line) != "", _line_key(line)))
-    carried = pages.select("host", "page", F.explode(F.array_distinct(lines)).alias("line")).filter("line is not null").distinct()
+    # One class of near copies is one page of every host that has any of them.
+    classes = pages.select("host", "page", F.array_distinct(lines).alias("lines")).join(copies, "page", "left").select(
+        "host", F.coalesce("component", "page").alias("page"), "lines")
+    totals = classes.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("host_pages"))
+    carried = classes.select("host", "page", F.explode("lines").alias("line")).filter("line is not null").distinct()
     counted = carried.groupBy("host", "line").agg(F.count("*").alias("pages")).filter(F.col("pages") >= least_pages)
     return counted.join(totals, "host").filter(F.col("pages") > ratio * F.col("host_pages"))
 

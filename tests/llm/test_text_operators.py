@@ -155,6 +155,13 @@ def test_boilerplate_is_relative_to_the_host(spark, odd):
     assert sitelines.drop_boilerplate(odd).count() == len(ODD)
 
 
+def test_lines_of_edited_copies_stay(spark):
+    article = "\n".join(words(n, 60) for n in range(20))
+    rows = [(n, "a", f"Menu\n{words(50 + n, 40)}") for n in range(30)] + [(100 + n, "a", f"{article}\nEdition {n}") for n in range(8)]
+    found = by_id(sitelines.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")))
+    assert all(found[100 + n]["dropped"] == 0 for n in range(8)) and all(found[n]["dropped"] == 1 for n in range(30))
+
+
 @pytest.mark.parametrize("large", [20_000, 1])
 def test_long_repeats_equal_brute_force(spark, monkeypatch, large):
     monkeypatch.setattr(suffixes, "LARGE", large)
