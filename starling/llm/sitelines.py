@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from starling.llm.common import pick, store
 from starling.llm.simhash import near_duplicates
 
-RATIO = 0.1
+# Pages written apart share a quotation or a refrain, which a site has on a handful of them.  One page in fifty is beyond
+# that on a large site; on a small one `LEAST_PAGES` allows for it.
+RATIO = 0.02
 LEAST_PAGES = 5
 SALTS = 16
 

@@ -162,6 +162,12 @@ def test_lines_of_edited_copies_stay(spark):
     assert all(found[100 + n]["dropped"] == 0 for n in range(8)) and all(found[n]["dropped"] == 1 for n in range(30))
 
 
+def test_lines_on_few_of_many_pages_are_boilerplate(spark):
+    rows = [(n, "a", words(n, 40) + "\nRead our guide" * (n < 12) + "\nTo be or not to be" * (n < 4)) for n in range(200)]
+    found = by_id(sitelines.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")))
+    assert [found[n]["dropped"] for n in range(200)] == [1] * 12 + [0] * 188
+
+
 @pytest.mark.parametrize("large", [20_000, 1])
 def test_long_repeats_equal_brute_force(spark, monkeypatch, large):
     monkeypatch.setattr(suffixes, "LARGE", large)
