@@ -28,10 +28,18 @@ def _with_texts(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that fit none of the learned languages."""
-    found = langid.identify(docs, learned_languages(docs))
-    known = found.filter((F.col("language") != langid.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("id").distinct()
-    return docs.join(known, docs["doc_id"] == known["id"], "left_semi").select(COLUMNS)
+    """Drop documents without letters and those that fit none of the learned languages.
+
+    If no language can be learned, every document with letters stays.  A
+    document without an id gets one from its text, above all usual ids.
+    """
+    model = learned_languages(docs)
+    own_id = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", own_id))
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
+    found = langid.identify(docs.select(F.struct(*COLUMNS).alias("row"), "text"), model, "row")
+    return found.filter((F.col("language") != langid.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("id.*")
 
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starling.llm import bpe, langid, packing, passages, simhash, sitelines, sketches, suffixes, topk, webtext
 from starling.llm.components import connected_components
 from starling.llm.tokens import spaced_encoder, tokenizer_file
@@ -276,3 +277,11 @@ def test_rare_templates_of_large_hosts_are_cleaned(spark):
     rare = [(n, "http://h.example/", f"<div class=old><p>{words(n, 9)}</p><div>Join us</div></div>") for n in range(8)]
     found = webtext.main_text(plain.unionByName(spark.createDataFrame(rare, plain.schema))).filter("id < 100")
     assert {n: row["text"] for n, row in by_id(found).items()} == {n: words(n, 9) for n in range(8)}
+
+
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_documents_without_language_or_id_stay(spark, lang):
+    rows = [(n or None, f"The house stands near the river, and the {words(n, 3)} is old.", lang, "a", 60) for n in range(40)]
+    docs = spark.createDataFrame([*rows, (99, "12 + 3", lang, "a", 6)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(r["text"] for r in kept) == sorted(r[1] for r in rows) and all(r["doc_id"] for r in kept)
