@@ -6,10 +6,11 @@ themselves return the texts, ids and spans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import bpe, langid, packing, passages, simhash, sitelines, sketches, suffixes, topk, webtext
+from starling.llm import (bpe, filteraudit, langid, packing, passages, pii, resampling, simhash, sitelines, sketches, suffixes, topk,
+                          webtext)
 from starling.llm.common import hex64
 from starling.llm.tokens import tokenizer_file
 from starling.sources.tables import read_table
@@ -61,7 +62,7 @@ def long_repeats_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     made = suffixes.remove_long_repeats(_documents(spark, base_dir))
     return made.select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_bytes"), (F.col("size") - F.length("kept")).cast("bigint").alias("n_removed"),
-        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), "removed")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,3 +103,30 @@ def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every stored web page."""
     made = webtext.main_text(read_table(spark, base_dir, "pages"))
     return made.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five document filters removes per source, in all 120 orders, and how many good and toxic documents go with it."""
+    labels = read_table(spark, base_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    failed = filteraudit.failed_filters(_documents(spark, base_dir)).join(labels, "id", "left")
+    return filteraudit.audit(failed, marks=["good", "toxic"])
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's weight by how much its words are like the benchmark's, and the quarter drawn by it."""
+    made = resampling.resample(_documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
+    return made.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds personal data, with counts of the kinds that need no context."""
+    found = pii.personal_data(_documents(spark, base_dir))
+    base = F.filter("spans", lambda s: s["kind"].isin(pii.BASE_KINDS))
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in pii.BASE_KINDS]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
