@@ -101,9 +101,10 @@ def plain_weights(texts: list[tuple], target: list[str]) -> dict[int, tuple]:
     return made
 
 
-@pytest.mark.parametrize("frequent", [0.0, 1e-2, 1.0])  # every feature in the vocabulary, some, or none
+@pytest.mark.parametrize("frequent", [1, 40, 10**9])  # every word in the vocabulary, some, or none
 def test_draw_equals_plain_weights(spark, monkeypatch, docs, texts, frequent):
-    monkeypatch.setattr(resampling, "LEAST_SHARE", frequent)
+    monkeypatch.setattr(resampling, "LEAST_COUNT", frequent)
+    monkeypatch.setattr(resampling, "PAIRED_WORDS", 100)
     target = ["abc Ab abc de", "é abc abc", None]
     expected = plain_weights(texts, target)
     made = resampling.resample(docs, spark.createDataFrame([(t,) for t in target], "text string")).collect()
