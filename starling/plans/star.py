@@ -13,7 +13,7 @@ from starling.functions.columns import UNKNOWN_KEY
 from starling.operators import keys as K
 from starling.operators.maintenance import assign_keys, extract_since, with_unknown_member
 from starling.plans import marketplace as mk
-from starling.plans.warehouse import FACT_GRAINS, FACTS, Warehouse, load_marketplace, load_state_coverage
+from starling.plans.warehouse import FACTS, Warehouse, load_marketplace, load_state_coverage
 from starling.session import shared_path
 from starling.sources.tables import read_tables
 
@@ -121,7 +121,7 @@ def lookup_location_by_zip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _stored(spark: SparkSession, root: str | None, name: str, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse(spark, root or shared_path(spark, "facts"))
-    return warehouse.insert_missing(name, rows, FACT_GRAINS[name]).select(rows.columns)
+    return warehouse.insert_missing(name, rows).select(rows.columns)
 
 
 def load_fact_sales(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -144,21 +144,14 @@ def load_fact_order_fulfillment(spark: SparkSession, base_dir: str, root: str |
 def refresh_fulfillment(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
     """Bring orders that moved on, and new ones, into the stored fulfillment snapshot.
 
-    The snapshot is written as a new version, so a reader never sees half of a
-    refresh.  `change` tells whether an order was inserted, updated or left
-    unchanged; stored orders that `orders` lacks are kept.
+    Only months with such orders are written.  `change` tells whether an order
+    was inserted, updated or left unchanged.
     """
-    name, columns = "order_progress", mk.FULFILLMENT_COLUMNS[:-1]
+    name, columns = "order_fulfillment", list(mk.FULFILLMENT_COLUMNS[:-1])
     rows = mk.fulfillment_rows(orders).select(*columns)
-    stored = warehouse.read_dim(name)
-    if stored is None:
-        return warehouse.write_dim(name, rows.withColumn("change", F.lit("inserted")))
-    old = stored.select("order_id", F.struct(*columns).alias("old"))
-    both = rows.select("order_id", F.struct(*columns).alias("new")).join(old, "order_id", "full_outer")
-    change = F.when(F.col("old").isNull(), "inserted").when(
-        F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old")), "updated").otherwise("unchanged")
-    return warehouse.write_dim(name, both.select(F.coalesce("new", "old").alias("row"), change.alias("change")).select(
-        "row.*", "change"))
+    changes = warehouse.refresh(name, rows, warehouse.changed_months(name, rows), columns).select("order_id", "change")
+    return warehouse.read_fact(name).select(*columns).join(changes, "order_id", "left").withColumn(
+        "change", F.coalesce("change", F.lit("unchanged")))
 
 
 def load_fact_payments(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

@@ -2,10 +2,13 @@
 
 Layout under the warehouse root:
 
-* `facts/<name>/` — append-only fact tables.  New rows are anti-joined
-  against the stored grain before they are appended, so repeating a load, or
+* `facts/<name>/month=<yyyymm>/` — fact tables by month of purchase, review or
+  first contact (0: no date).  New rows are anti-joined against the stored
+  grain of their own months before they are appended, so repeating a load, or
   resuming one that stopped after writing a fact but before recording its
   state, never doubles a row.
+* `month_marks/` — row count and checksum of each month that a refresh wrote or
+  compared; `changes/` — rows that refreshing loads inserted, updated and removed.
 * `dims/<name>/<version>/` — each load writes a complete new version of a
   dimension next to the old one and never overwrites what it reads.
 * `state/<version>/` — the load state, one row per fact: greatest mark
@@ -14,8 +17,11 @@ Layout under the warehouse root:
   committed path of each table is its current version.  Data written by a
   run that failed before registering it is simply never read.
 
-The dimensions of a load are computed from the whole source; the facts read
-only source rows strictly newer than their stored high-water mark.
+The dimensions of a load are computed from the whole source.  The facts read
+only source rows strictly newer than their stored high-water mark, unless the
+load looks back.  A load that looks back computes every month from there on
+anew, to catch late rows and rows that moved on.  It compares each month's
+checksum with the stored one, and reads and rewrites only months that differ.
 """
 
 from __future__ import annotations
@@ -47,6 +53,16 @@ FACT_GRAINS = {
 STATE_SCHEMA = ("table_name string, last_extracted timestamp_ntz, last_loaded timestamp_ntz, status string, "
                 "row_count bigint")
 FLOOR_MARK = dt.datetime(1900, 1, 1)
+WHOLE_HISTORY = dt.timedelta(days=1_000_000)  # a look-back that reaches every row
+
+# Which date key decides a fact row's month, and the source table and column that hold this date.
+MONTH_KEYS = {"sales": "date_key", "order_fulfillment": "purchase_date_key", "payments": "date_key", "reviews": "creation_date_key",
+              "seller_leads": "first_contact_date_key"}
+DATED_BY = {"sales": ("orders", "order_purchase_timestamp"), "order_fulfillment": ("orders", "order_purchase_timestamp"),
+            "payments": ("orders", "order_purchase_timestamp"), "reviews": ("reviews", "review_creation_date"),
+            "seller_leads": ("leads_qualified", "first_contact_date")}
+MARK_SCHEMA = "table_name string, month int, rows bigint, checksum bigint, seq bigint"
+CHANGE_COLUMNS = ("loaded_at", "table_name", "month", "inserted", "updated", "removed")
 
 
 class LoadInterrupted(RuntimeError):
@@ -102,17 +118,89 @@ class Warehouse:
     def read_fact(self, name: str) -> DataFrame | None:
         return read_if_written(self.spark, self.fact_path(name))
 
-    def append_fact(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.fact_path(name))
-
-    def insert_missing(self, name: str, rows: DataFrame, grain: tuple[str, ...]) -> DataFrame:
+    def _write_fact(self, name: str, rows: DataFrame, mode: str) -> None:
+        # Rebalancing gives each month files of a good size, however large or small it is.
+        rows.hint("rebalance", F.col("month")).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(
+            "month").parquet(self.fact_path(name))
+
+    def missing_rows(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows, with their month, whose grain the fact does not have yet; only the stored months they touch are read."""
+        rows, stored = _with_month(name, rows), self.read_fact(name)
+        if stored is None:
+            return rows
+        touched = [r["month"] for r in rows.select("month").distinct().collect()]
+        known = self.month_marks(name)
+        self._set_month_marks(name, {month: (-1, 0) for month in touched if month in known})
+        return insert_missing(stored.filter(F.col("month").isin(touched)), rows, FACT_GRAINS[name]).select(rows.columns)
+
+    def insert_missing(self, name: str, rows: DataFrame) -> DataFrame:
         """Append the rows whose grain the fact does not have yet; return the stored fact."""
-        stored = self.read_fact(name)
-        if stored is not None:
-            rows = rows.join(stored.select(*grain), list(grain), "left_anti").select(rows.columns)
-        self.append_fact(name, rows)
+        self._write_fact(name, self.missing_rows(name, rows), "append")
         return self.spark.read.parquet(self.fact_path(name))
 
+    def month_marks(self, name: str) -> dict[int, tuple[int, int]]:
+        """Row count and checksum per refreshed month of a fact; one entry a month."""
+        marks = read_if_written(self.spark, f"{self.root}/month_marks")
+        if marks is None:
+            return {}
+        latest = marks.filter(F.col("table_name") == name).groupBy("month").agg(F.max_by(F.struct("rows", "checksum"), "seq").alias("m"))
+        return {r["month"]: tuple(r["m"]) for r in latest.collect()}
+
+    def _set_month_marks(self, name: str, marks: dict[int, tuple[int, int]]) -> None:
+        if marks:
+            rows = [(name, month, *mark, time.time_ns()) for month, mark in marks.items()]
+            self.spark.createDataFrame(rows, MARK_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/month_marks")
+
+    def changed_months(self, name: str, rows: DataFrame, since: int = 0) -> dict[int, tuple[int, int]]:
+        """The months from `since` on in which `rows` differ from what the last refresh left, with their new marks.
+
+        A month that an insert has added to since counts as changed.
+        """
+        columns = sorted(c for c in rows.columns if c != "month")
+        found = _with_month(name, rows).groupBy("month").agg(
+            F.count("*").alias("rows"), F.expr(f"bit_xor(xxhash64({', '.join(columns)}))").alias("checksum"))
+        now = {r["month"]: (r["rows"], r["checksum"]) for r in found.collect()}
+        stored = self.month_marks(name)
+        gone = {month: (0, 0) for month in stored if month >= since and month not in now}
+        return {month: mark for month, mark in (now | gone).items() if stored.get(month) != mark}
+
+    def refresh(self, name: str, rows: DataFrame, months: dict[int, tuple[int, int]], compared: list[str]) -> DataFrame:
+        """Make the given months of a fact hold exactly `rows`, and leave the files of all others untouched.
+
+        Returns the grain, month and change (inserted, updated, removed) of
+        every row that differs in a column of `compared`.  Months without any
+        such row are not written either.  A month left without rows keeps its
+        last ones, marked as removed in what is returned.
+        """
+        grain, stored = list(FACT_GRAINS[name]), self.read_fact(name)
+        rows = _with_month(name, rows)
+        new = rows.select(*grain, "month", F.struct(*compared).alias("new"))
+        if stored is None:
+            changes = new.select(*grain, "month", F.lit("inserted").alias("change"))
+        else:
+            old = stored.filter(F.col("month").isin(list(months))).select(*grain, "month", F.struct(*compared).alias("old"))
+            change = F.when(F.col("old").isNull(), "inserted").when(F.col("new").isNull(), "removed").when(
+                ~F.col("old").eqNullSafe(F.col("new")), "updated")
+            changes = new.join(old, [*grain, "month"], "full_outer").select(*grain, "month", change.alias("change")).filter("change is not null")
+        # Fixed before the months they were compared with are overwritten.
+        changes = changes.checkpoint(eager=True)
+        touched = [r["month"] for r in changes.select("month").distinct().collect()]
+        if touched:
+            self._write_fact(name, rows.filter(F.col("month").isin(touched)), "overwrite")
+        self._set_month_marks(name, months)
+        return changes
+
+    def record_changes(self, name: str, changes: DataFrame, loaded_at: dt.datetime) -> None:
+        """Add the number of changed rows per month to the warehouse's list of changes."""
+        counts = [F.count_if(F.col("change") == kind).alias(kind) for kind in ("inserted", "updated", "removed")]
+        changes.groupBy("month").agg(*counts).select(
+            F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"), F.lit(name).alias("table_name"), "month",
+            "inserted", "updated", "removed").coalesce(1).write.mode("append").parquet(f"{self.root}/changes")
+
+    def read_changes(self) -> DataFrame | None:
+        """Rows inserted, updated and removed per refreshing load, fact and month (see CHANGE_COLUMNS)."""
+        return read_if_written(self.spark, f"{self.root}/changes")
+
     # -- load state
     def read_state(self) -> DataFrame:
         path = self._versions().get("load_state")
@@ -211,9 +299,8 @@ def _type1(old: DataFrame | None, batch: DataFrame, natural: str, key: str) -> D
 
 # --------------------------------------------------------------------- facts
 
-def _sales_batch(src, dims, mark) -> tuple[DataFrame, str]:
-    orders = extract_since(src["orders"], "order_purchase_timestamp", mark)
-    rows = mk.sales_rows(src["order_items"], orders, src["customers"], src["sellers"], src["products"])
+def _sales_batch(src, dims) -> DataFrame:
+    rows = mk.sales_rows(src["order_items"], src["orders"], src["customers"], src["sellers"], src["products"])
     rows = K.lookup_key(rows, dims["dim_customer"], "customer_unique_id", "customer_key")
     rows = K.lookup_key(rows, dims["dim_seller"], "seller_id", "seller_key")
     rows = K.lookup_version(rows, dims["dim_product"].filter(F.col("product_key") != UNKNOWN_KEY), "product_id",
@@ -225,45 +312,39 @@ def _sales_batch(src, dims, mark) -> tuple[DataFrame, str]:
         "order_id", "order_item_id", "customer_unique_id", "seller_id", "product_id", "product_found",
         F.col("date_key").cast("int"), F.col("customer_zip").cast("int"), F.col("seller_zip").cast("int"),
         "price", "freight_value", "customer_key", "seller_key", "product_key", "customer_location_key",
-        "seller_location_key", F.col("order_purchase_timestamp").alias("_mark")), "_mark"
+        "seller_location_key", F.col("order_purchase_timestamp").alias("_mark"))
 
 
-def _fulfillment_batch(src, dims, mark):
-    orders = extract_since(src["orders"], "order_purchase_timestamp", mark)
-    rows = mk.fulfillment_rows(orders, src["customers"])
+def _fulfillment_batch(src, dims) -> DataFrame:
+    rows = mk.fulfillment_rows(src["orders"], src["customers"])
     cust = src["customers"].select(F.col("customer_id").alias("_c"), "customer_unique_id")
     rows = rows.join(cust, rows["customer_id"] == cust["_c"], "left").drop("_c")
     rows = K.lookup_key(rows, dims["dim_customer"], "customer_unique_id", "customer_key")
     return rows.select(*mk.FULFILLMENT_COLUMNS, "customer_key",
-                       F.col("order_purchase_timestamp").alias("_mark")), "_mark"
+                       F.col("order_purchase_timestamp").alias("_mark"))
 
 
-def _payments_batch(src, dims, mark):
-    orders = extract_since(src["orders"], "order_purchase_timestamp", mark)
-    rows = mk.payment_rows(src["payments"], orders)
+def _payments_batch(src, dims) -> DataFrame:
+    rows = mk.payment_rows(src["payments"], src["orders"])
     rows = K.lookup_key(rows, dims["dim_payment_type"], "payment_type", "payment_type_key",
                         dim_on="payment_type_code")
-    return rows.withColumnRenamed("order_purchase_timestamp", "_mark"), "_mark"
+    return rows.withColumnRenamed("order_purchase_timestamp", "_mark")
 
 
-def _reviews_batch(src, dims, mark):
-    reviews = extract_since(src["reviews"], "review_creation_date", mark)
-    rows = mk.review_rows(reviews, src["orders"])
+def _reviews_batch(src, dims) -> DataFrame:
+    rows = mk.review_rows(src["reviews"], src["orders"])
     rows = K.lookup_key_null_safe(rows, dims["dim_review_comment"], ["comment_title", "comment_message"],
                                   "comment_key")
-    return rows.withColumnRenamed("review_creation_date", "_mark"), "_mark"
+    return rows.withColumnRenamed("review_creation_date", "_mark")
 
 
-def _leads_batch(src, dims, mark):
-    closed = src["leads_closed"]
-    rows = mk.lead_rows(src["leads_qualified"], closed, src["sellers"])
-    # Every qualified lead is a candidate (open leads have no mark); a closed
-    # lead's mark is its won date.  Stored leads are not appended twice.
+def _leads_batch(src, dims) -> DataFrame:
+    rows = mk.lead_rows(src["leads_qualified"], src["leads_closed"], src["sellers"])
+    # Open leads have no mark; a closed lead's mark is its won date.
     rows = rows.withColumn("_mark", F.col("won_date").cast("timestamp_ntz"))
-    rows = rows.filter(F.col("_mark").isNull() | (F.col("_mark") > F.lit(mark)))
     rows = K.lookup_key(rows, dims["dim_lead"], "mql_id", "lead_key")
     rows = K.lookup_key(rows, dims["dim_seller"], "seller_id", "seller_key")
-    return rows.select(*mk.LEAD_COLUMNS, "lead_key", "seller_key", "_mark"), "_mark"
+    return rows.select(*mk.LEAD_COLUMNS, "lead_key", "seller_key", "_mark")
 
 
 BATCHES = {
@@ -275,42 +356,104 @@ BATCHES = {
 }
 
 
-def load_fact(wh: Warehouse, src, dims, name: str, run_ts: dt.datetime, stop_before_state: bool = False) -> None:
-    """Append the new rows of one fact, then advance its load state.
+# The facts without surrogate keys: what decides whether a stored row has changed.
+PLAIN_FACTS = {
+    "sales": lambda src: mk.fact_sales(src["order_items"], src["orders"], src["customers"], src["sellers"], src["products"]),
+    "order_fulfillment": lambda src: mk.fact_order_fulfillment(src["orders"], src["customers"]),
+    "payments": lambda src: mk.fact_payments(src["payments"], src["orders"]),
+    "reviews": lambda src: mk.fact_reviews(src["reviews"], src["orders"]),
+    "seller_leads": lambda src: mk.fact_seller_leads(src["leads_qualified"], src["leads_closed"], src["sellers"]),
+}
+
+
+class _Narrowed(dict):
+    """Source tables of which one is narrowed; the others are opened on first use as before."""
+
+    def __init__(self, src, name: str, rows: DataFrame):
+        super().__init__({name: rows})
+        self._src = src
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self._src[name]
+
 
-    The candidate batch is every source row past the mark; rows whose grain
-    is already stored are not appended again, so the state written afterwards
-    always describes rows that exist.
+def _with_month(name: str, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", F.expr(f"int({MONTH_KEYS[name]} div 100)"))
+
+
+def _since_month(src, name: str, start: dt.datetime) -> _Narrowed:
+    """The source from the start of the month of `start` on."""
+    table, time_col = DATED_BY[name]
+    rows = src[table]
+    return _Narrowed(src, table, rows if start == FLOOR_MARK else rows.filter(F.col(time_col) >= F.lit(start.replace(
+        day=1, hour=0, minute=0, second=0, microsecond=0))))
+
+
+def _in_months(src, name: str, months: list[int]) -> _Narrowed:
+    """The source rows of the given months; the range of these months reaches the scan."""
+    table, time_col = DATED_BY[name]
+    time_of = F.col(time_col)
+    rows = src[table].filter(F.coalesce(F.year(time_of) * 100 + F.month(time_of), F.lit(0)).isin(months))
+    if months and min(months) > 0:
+        first, last = min(months), max(months)
+        after = dt.datetime(last // 100 + last % 100 // 12, last % 100 % 12 + 1, 1)
+        rows = rows.filter((time_of >= F.lit(dt.datetime(first // 100, first % 100, 1))) & (time_of < F.lit(after)))
+    return _Narrowed(src, table, rows)
+
+
+def load_fact(wh: Warehouse, src, dims, name: str, run_ts: dt.datetime, stop_before_state: bool = False,
+              look_back: dt.timedelta | None = None) -> None:
+    """Bring one fact up to date, then advance its load state.
+
+    Without a look-back, every source row past the mark whose grain is not
+    stored yet is appended.  With one, the months from there on are refreshed
+    (see the module docstring).  The state is written afterwards, so it always
+    describes rows that exist.
     """
     mark = wh.mark(name)
-    batch, mark_col = BATCHES[name](src, dims, mark)
-    # Materialise the batch once: it feeds the append and the state update.
-    batch = batch.checkpoint(eager=True)
-    grain = FACT_GRAINS[name]
-    existing = wh.read_fact(name)
-    fresh = batch.drop(mark_col) if existing is None else insert_missing(existing, batch.drop(mark_col), grain)
-    wh.append_fact(name, fresh)
+    if look_back is None:
+        table, time_col = DATED_BY[name]
+        if name == "seller_leads":  # a lead counts by the day it was won, and open leads are always candidates
+            batch = BATCHES[name](src, dims).filter(F.col("_mark").isNull() | (F.col("_mark") > F.lit(mark)))
+        else:
+            batch = BATCHES[name](_Narrowed(src, table, extract_since(src[table], time_col, mark)), dims)
+        # Materialised once: it feeds the append and the state update.
+        batch = batch.checkpoint(eager=True)
+        wh.insert_missing(name, batch.drop("_mark"))
+    else:
+        start = FLOOR_MARK if mark - FLOOR_MARK <= look_back else mark - look_back
+        plain = PLAIN_FACTS[name](_since_month(src, name, start))
+        months = wh.changed_months(name, plain, start.year * 100 + start.month if start > FLOOR_MARK else 0)
+        if not months:
+            return
+        batch = BATCHES[name](_in_months(src, name, list(months)), dims).checkpoint(eager=True)
+        wh.record_changes(name, wh.refresh(name, batch.drop("_mark"), months, plain.columns), run_ts)
     if stop_before_state:
         raise LoadInterrupted(f"stopped after writing fact {name}")
     held = wh.read_fact(name).count()
-    state = advance_watermark(wh.read_state(), name, batch.filter(F.col(mark_col).isNotNull()), mark_col, run_ts)
-    state = state.withColumn("row_count", F.when(F.col("table_name") == name, F.lit(held))
-                             .otherwise(F.col("row_count")))
-    wh.write_state(state)
+    state = advance_watermark(wh.read_state(), name, batch.filter(F.col("_mark").isNotNull()), "_mark", run_ts)
+    of_fact = F.col("table_name") == name
+    # Late rows alone don't move the mark back.
+    wh.write_state(state.withColumns({
+        "row_count": F.when(of_fact, F.lit(held)).otherwise(F.col("row_count")),
+        "last_extracted": F.when(of_fact, F.greatest("last_extracted", F.lit(mark).cast("timestamp_ntz"))).otherwise(F.col("last_extracted"))}))
 
 
 def load_marketplace(spark: SparkSession, src, root: str, run_date: dt.date, run_ts: dt.datetime,
-                     stop_after: str | None = None) -> DataFrame:
+                     stop_after: str | None = None, look_back: dt.timedelta | None = None) -> DataFrame:
     """Load dimensions, then the five facts, each followed by its state.
 
-    `stop_after` names a fact after which the load stops before recording
-    that fact's state, as an interrupted run would; a second call resumes.
-    Returns the load state (table_name, last_extracted, row_count, status).
+    `look_back` is how far before its mark a fact is compared with the source
+    again, for rows that arrive late, orders that move on and leads that close;
+    None adds new rows only.  `stop_after` names a fact after which the load
+    stops before recording that fact's state, as an interrupted run would; a
+    second call resumes.  Returns the load state (table_name, last_extracted,
+    row_count, status).
     """
     wh = Warehouse(spark, root)
     dims = load_dimensions(wh, src, run_date)
     for name in FACTS:
-        load_fact(wh, src, dims, name, run_ts, stop_before_state=(name == stop_after))
+        load_fact(wh, src, dims, name, run_ts, stop_before_state=(name == stop_after), look_back=look_back)
     return wh.read_state().select("table_name", "last_extracted", "row_count", "status")
 
 
