@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from starling.session import shared_path, ship_code
 
 
-def pick(df: DataFrame, **columns: str) -> DataFrame:
-    """Only the named columns, under the names the operators use.
+def pick(df: DataFrame, carry: Sequence[str] = (), **columns: str) -> DataFrame:
+    """Only the named columns, under the names the operators use, and those of `carry` in a struct `carried`.
 
     Other columns of the input, whatever they are called, can then not clash
     with the ones an operator adds.
     """
-    return df.select(*[df[source].alias(name) for name, source in columns.items()])
+    carried = [F.struct(*[df[c] for c in carry]).alias("carried")] if carry else []
+    return df.select(*[df[source].alias(name) for name, source in columns.items()], *carried)
 
 
 def store(df: DataFrame, name: str) -> DataFrame:

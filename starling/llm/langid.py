@@ -11,11 +11,11 @@ side and a long text costs no more per byte than a short one.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from starling.llm.tokens import texts_of
 UNDETERMINED = "und"
 WINDOW = 64
 LANES = 1024  # windows read side by side
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass

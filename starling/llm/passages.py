@@ -16,6 +16,7 @@ At an end in the middle of a sentence up to `GAP_WORDS` - 1 of its words stay.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -94,17 +95,19 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return every.join(first, "digest").filter(rank != F.col("first")).select("id", "place", "digest", since.alias("since"))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage_words: int = PASSAGE_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", passage_words: int = PASSAGE_WORDS,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """(id, text, removed) of every row: what is kept, and the removed spans (start, end) of the original text.
 
     Offsets count characters.  Repeated stretches with fewer than
     `passage_words` words stay.  Null texts stay null.  Rows that repeat an id
-    with the same text count as one document.
+    with the same text count as one document.  Columns named in `carry` are
+    returned unchanged in a struct `carried`.
     """
     repeated = repeated_windows(docs, id_col, text_col)
     places = repeated.groupBy("id").agg(F.collect_set(F.struct("place", "digest", "since")).alias("found"))
     places = places.select(F.col("id").alias("key"), "found")
-    rows = pick(docs, id=id_col, text=text_col)
+    rows = pick(docs, carry, id=id_col, text=text_col)
     rows = rows.join(places, F.col("id").eqNullSafe(F.col("key")), "left").drop("key")
 
     def run(batch: pa.RecordBatch) -> dict:
@@ -116,9 +119,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             kept.append(None if null else "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
             removed.append([{"start": a, "end": b} for a, b in spans])
         place = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        return {"id": batch.column("id"), "text": pa.array(kept, pa.string()), "removed": pa.array(removed, pa.list_(place))}
+        carried = {"carried": batch.column("carried")} if carry else {}
+        return {"id": batch.column("id"), "text": pa.array(kept, pa.string()), "removed": pa.array(removed, pa.list_(place)), **carried}
 
-    return map_batches(rows, run, f"id {dict(rows.dtypes)['id']}, text string, removed array<struct<start:int,end:int>>")
+    kinds = dict(rows.dtypes)
+    return map_batches(rows, run, f"id {kinds['id']}, text string, removed array<struct<start:int,end:int>>" + (
+        f", carried {kinds['carried']}" if carry else ""))
 
 
 def passages(text: str, found: pa.StructArray, passage_words: int = PASSAGE_WORDS) -> list[tuple[int, int]]:

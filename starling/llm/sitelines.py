@@ -8,6 +8,8 @@ make its lines boilerplate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ from starling.llm.simhash import near_duplicates
 # that on a large site; on a small one `LEAST_PAGES` allows for it.
 RATIO = 0.02
 LEAST_PAGES = 5
-SALTS = 16
 
 
 def _line_key(line: Column) -> Column:
@@ -47,22 +48,22 @@ def boilerplate_lines(docs: DataFrame, host_col: str = "source", text_col: str =
 
 
 def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", host_col: str = "source", text_col: str = "text",
-                     ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
+                     ratio: float = RATIO, least_pages: int = LEAST_PAGES, carry: Sequence[str] = ()) -> DataFrame:
     """(id, text, lines, dropped) of every row: its text without the boilerplate lines of its host.
 
     `lines` and `dropped` count lines.  Null and empty texts stay as they are,
     blank lines are kept, a null host is the host '', and repeated rows stay
-    repeated.
+    repeated.  Columns named in `carry` are returned unchanged in a struct
+    `carried`.
     """
     found = boilerplate_lines(docs, host_col, text_col, ratio, least_pages).groupBy("host").agg(
         F.collect_set("line").alias("boilerplate"))
-    # A large host's pages are spread over several keys, each with its own copy of the host's short list.
-    found = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    rows = pick(docs, id=id_col, host=host_col, text=text_col).withColumns({
-        "host": F.coalesce("host", F.lit("")), "salt": F.pmod(F.xxhash64("id", "text"), F.lit(SALTS)).cast("int")})
-    joined = rows.join(found, ["host", "salt"], "left").withColumn("all_lines", F.split("text", "\n"))
+    # Read back from files, the short lists are broadcast if they are small, and else leave Spark free to split a large host.
+    found = store(found, "boilerplate")
+    rows = pick(docs, carry, id=id_col, host=host_col, text=text_col).withColumn("host", F.coalesce("host", F.lit("")))
+    joined = rows.join(found, "host", "left").withColumn("all_lines", F.split("text", "\n"))
     kept = F.when(F.col("boilerplate").isNull(), F.col("all_lines")).otherwise(
         F.filter("all_lines", lambda line: ~F.array_contains("boilerplate", _line_key(line))))
     return joined.withColumn("kept", kept).select(
         "id", F.array_join("kept", "\n").alias("text"), F.coalesce(F.size("all_lines"), F.lit(0)).alias("lines"),
-        F.coalesce(F.size("all_lines") - F.size("kept"), F.lit(0)).alias("dropped"))
+        F.coalesce(F.size("all_lines") - F.size("kept"), F.lit(0)).alias("dropped"), *(["carried"] if carry else []))
