@@ -17,14 +17,14 @@ from starling.llm.queries import learned_languages, pack_documents
 from starling.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+CARRIED = ["doc_id", "lang", "source"]
 LEAST_LANGUAGE_SCORE = 0.35
 
 
-def _with_texts(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """`docs` with the texts of `changed` (id, text); documents left without any text go."""
-    kept = changed.select("id", F.col("text").alias("new_text")).filter(F.trim("text") != "").distinct()
-    joined = docs.drop("text", "n_chars").join(kept, docs["doc_id"] == kept["id"])
-    return joined.withColumn("text", F.col("new_text")).withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
+def _documents(changed: DataFrame) -> DataFrame:
+    """Documents with the changed texts of an operator that carried the other columns; those left without any text go."""
+    row = changed.filter(F.trim("text") != "").select("carried.*", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return row.select(COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,18 +44,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take the boilerplate lines of each source out of its documents."""
-    return _with_texts(docs, sitelines.drop_boilerplate(docs))
+    return _documents(sitelines.drop_boilerplate(docs, carry=CARRIED))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates keep the document with the smallest id."""
-    first = simhash.near_duplicates(docs).filter("id = component").select("id").distinct()
-    return docs.join(first, docs["doc_id"] == first["id"], "left_semi").select(COLUMNS)
+    """Of each group of near-duplicates keep the document with the smallest id, once if its row is repeated."""
+    # Rows may share an id and differ in their texts.
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    found = simhash.near_duplicates(keyed, "key").filter("id = component").groupBy("id").agg(F.count("*").alias("copies"))
+    first = store(found.select(F.col("id").alias("key"), "copies"), "kept-documents")
+    once = keyed.join(first.filter("copies = 1"), "key", "left_semi").select(COLUMNS)
+    repeated = keyed.join(first.filter("copies > 1"), "key", "left_semi").select(COLUMNS)
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that an earlier document has."""
-    return _with_texts(docs, passages.remove_repeats(docs))
+    return _documents(passages.remove_repeats(docs, carry=CARRIED))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

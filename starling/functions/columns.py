@@ -53,6 +53,22 @@ def half_up_mean(total: Column, count: Column, scale: int, precision: int = 28)
     return F.when(count != 0, scaled)
 
 
+def nearest_whole(numerator: Column, denominator: Column) -> Column:
+    """The whole number nearest to a quotient, halves away from zero, exactly; NULL for a zero denominator.
+
+    Both are whole numbers; the result has to fit a bigint.
+    """
+    top, bottom = F.abs(numerator).cast("decimal(36,0)"), F.abs(denominator).cast("decimal(28,0)")
+    size = F.call_function("div", top * F.lit(2) + bottom, F.when(bottom != 0, bottom) * F.lit(2))
+    return F.when((numerator < 0) != (denominator < 0), -size).otherwise(size)
+
+
+def money_quotient(amount: Column, divisor: Column) -> Column:
+    """Money divided by a number of up to four decimals, rounded once to cents; NULL for a zero or missing divisor."""
+    cents = nearest_whole((amount * F.lit(1_000_000)).cast("decimal(36,0)"), (divisor * F.lit(10_000)).cast("decimal(28,0)"))
+    return (cents.cast("decimal(26,0)") * F.lit("0.01").cast("decimal(2,2)")).cast("decimal(28,2)")
+
+
 def half_up_pct(part: Column, whole: Column, scale: int = 2, precision: int = 10) -> Column:
     """100 * part / whole, rounded half up; NULL when whole is 0."""
     return half_up_mean(part * F.lit(100), whole, scale, precision)

@@ -1,8 +1,8 @@
 """Score lists per entity: grades, ranking, summary and distribution.
 
-Scores arrive long: (entity, order, value).  Valid scores (not NULL, not
-NaN, within 0-100) are gathered per entity in order; the mean is taken over
-the ordered list so it is the same however Spark partitions the rows.
+Scores arrive long: (entity, order, value).  Valid scores are not NULL, not
+NaN and within 0-100.  Means divide an exact decimal sum, so they are the same
+however Spark partitions the rows, with a list of the scores or without one.
 """
 
 from __future__ import annotations
@@ -28,10 +28,26 @@ def letter(mean: Column) -> Column:
     return out.otherwise("F")
 
 
+def _exact(score: Column) -> Column:
+    """A score as a decimal, so that sums don't depend on their order."""
+    return score.cast("decimal(26,20)")
+
+
 def list_mean(scores: Column) -> Column:
-    """Sum of the list in order divided by its length; 0.0 for an empty list."""
-    total = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(F.size(scores) > 0, total / F.size(scores)).otherwise(F.lit(0.0))
+    """Mean of a list; 0.0 for an empty one."""
+    total = F.aggregate(scores, F.lit(0).cast("decimal(36,20)"), lambda acc, x: (acc + _exact(x)).cast("decimal(36,20)"))
+    return F.when(F.size(scores) > 0, total.cast("double") / F.size(scores)).otherwise(F.lit(0.0))
+
+
+def mean_grades(long: DataFrame, entity: str = "user_id", value: str = "value") -> DataFrame:
+    """(entity, mean, grade), as `score_grades` gives them, without gathering any list.
+
+    Only a sum and a count per entity are shuffled, so an entity may have most
+    of the scores.
+    """
+    valid = F.when(valid_score(F.col(value)), F.col(value))
+    means = long.groupBy(entity).agg(F.coalesce(F.sum(_exact(valid)).cast("double") / F.count(valid), F.lit(0.0)).alias("mean"))
+    return means.withColumn("grade", letter(F.col("mean")))
 
 
 def collect_scores(long: DataFrame, entity: str, order: str, value: str) -> DataFrame:
@@ -75,7 +91,9 @@ def append_scores(lists: DataFrame, new: DataFrame, entity: str, order: str, val
         F.sort_array(F.collect_list(F.when(valid_score(F.col(value)),
                                            F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))).alias("_n"),
         F.count_if(~F.coalesce(valid_score(F.col(value)), F.lit(False))).alias("rejected"))
-    j = lists.select(entity, "scores").join(fresh, entity, "full_outer")
+    old = lists.select(F.col(entity).alias("_entity"), "scores")
+    # An entity may be NULL in both.
+    j = old.join(fresh, F.col("_entity").eqNullSafe(F.col(entity)), "full_outer").withColumn(entity, F.coalesce(entity, "_entity"))
     empty = F.array().cast("array<double>")
     out = j.select(entity, F.concat(F.coalesce("scores", empty), F.coalesce(F.col("_n.v"), empty)).alias("scores"),
                    F.coalesce("rejected", F.lit(0)).cast("long").alias("rejected"))

@@ -25,7 +25,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.functions.columns import UNKNOWN_KEY, date_key
+from starling.functions.columns import UNKNOWN_KEY, date_key, money_quotient, nearest_whole
 from starling.operators.maintenance import assign_keys, with_unknown_member
 from starling.session import checkpoint_root, shared_path
 from starling.sources.tables import read_table
@@ -102,12 +102,11 @@ def allocate_tax(lines: DataFrame, sales: str = "line_sales", subtotal: str = "s
                  tax: str = "tax_amount") -> DataFrame:
     """Line tax = line sales / order subtotal × order tax; 0 unless the subtotal is positive.
 
-    Computed in decimals; the rounding remainder is not redistributed.
+    Rounded once to cents; the rounding remainder is not redistributed.
     """
-    share = F.col(sales).cast("decimal(28,2)") * F.col(tax).cast("decimal(18,2)") / F.col(subtotal).cast(
-        "decimal(28,2)")
-    return lines.withColumn("tax_allocated", F.when(F.col(subtotal) > 0, F.round(share, 2))
-                            .otherwise(F.lit(0)).cast(MONEY))
+    cents = [(F.col(c) * 100).cast(f"decimal({digits},0)") for c, digits in ((sales, 20), (tax, 16), (subtotal, 28))]
+    share = nearest_whole(cents[0] * cents[1], cents[2]).cast("decimal(26,0)") * F.lit("0.01").cast("decimal(2,2)")
+    return lines.withColumn("tax_allocated", F.when(F.col(subtotal) > 0, share).otherwise(F.lit(0)).cast(MONEY))
 
 
 def convert_currency(lines: DataFrame, rate: str = "exchange_rate", cols=("line_sales", "line_cost", "line_profit"),
@@ -117,8 +116,8 @@ def convert_currency(lines: DataFrame, rate: str = "exchange_rate", cols=("line_
     for c in cols:
         local = F.col(c).cast("decimal(28,2)")
         r = F.col(rate).cast("decimal(18,4)")
-        base = F.try_divide(local, r) if convention == "divide" else local * r
-        out = out.withColumn(f"{c}_base", F.round(base, 2).cast(MONEY))
+        base = money_quotient(local, r) if convention == "divide" else F.round(local * r, 2)
+        out = out.withColumn(f"{c}_base", base.cast(MONEY))
     return out
 
 
@@ -270,7 +269,7 @@ def retail_profit_by_branch(spark: SparkSession, base_dir: str, root: str | None
         tables[name] = spark.read.parquet(f"{root}/{name}")
     lines = tables["fact_sales"].join(tables["dim_currency"], "currency_id", "left").withColumn("profit", F.col("sales") - F.col("cost"))
     amounts = ("sales", "cost", "profit")
-    monthly = lines.withColumns({n: F.round(F.col(n) / _rate(), 2) for n in amounts}).groupBy(
+    monthly = lines.withColumns({n: money_quotient(F.col(n), _rate()) for n in amounts}).groupBy(
         "branch_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         F.count_distinct("order_id").alias("orders"),
         *[F.coalesce(F.sum(n), F.lit(0)).cast("decimal(28,2)").alias(n) for n in amounts],
@@ -279,6 +278,50 @@ def retail_profit_by_branch(spark: SparkSession, base_dir: str, root: str | None
         "branch_id", "year", "month", "branch_name", "city", "orders", *amounts, "unconverted_lines")
 
 
+DEFAULT_MIN_STOCK = 5  # of a product without a minimum of its own
+
+
+def daily_stock_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock of every product at the end of each day, as runs of days with equal stock.
+
+    Worked back from today's stock: what was sold on later days was still
+    there.  Only the days on which a product sold are kept per product, never
+    a row for each day.
+    """
+    products = read_table(spark, base_dir, "retail_master").filter("record_type = 'product'").select(
+        F.col("record_id").alias("product_id"), F.coalesce("stock_quantity", F.lit(0)).cast("bigint").alias("last_stock"),
+        F.coalesce("min_stock_level", F.lit(DEFAULT_MIN_STOCK)).alias("min_stock"))
+    orders = read_table(spark, base_dir, "retail_orders").select("order_id", "status", F.to_date("order_date").alias("day"))
+    first_day, last_day = orders.agg(F.min("day"), F.max("day")).first()
+    counted = orders.filter(~F.col("status").eqNullSafe("cancelled"))
+    sold = read_table(spark, base_dir, "retail_order_items").join(counted, "order_id").groupBy(
+        "product_id", "day").agg(F.sum("quantity").alias("sold")).filter("sold <> 0")
+    # The first day of all begins a run whether or not anything was sold on it.
+    starts = products.filter(F.lit(first_day is not None)).select("product_id", F.lit(first_day).cast("date").alias("day"), F.lit(0).alias("sold"))
+    runs = starts.unionByName(sold).groupBy("product_id", "day").agg(F.sum("sold").alias("sold"))
+    later = Window.partitionBy("product_id").orderBy("day")
+    runs = runs.withColumns({
+        "next_day": F.lead("day").over(later),
+        "sold_later": F.coalesce(F.sum("sold").over(later.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))})
+    stock = F.col("last_stock") + F.col("sold_later")
+    return runs.join(products, "product_id").select(
+        "product_id", F.col("day").alias("valid_from"), F.coalesce(F.date_sub("next_day", 1), F.lit(last_day).cast("date")).alias("valid_to"),
+        stock.alias("stock"), (stock <= F.col("min_stock")).alias("is_below_min_stock"))
+
+
+DAILY_STOCK_LEVELS_SQL = """
+WITH days AS (SELECT CAST(unnest(generate_series(min(order_date)::DATE, max(order_date)::DATE, INTERVAL 1 DAY)) AS DATE) AS day FROM retail_orders),
+sold AS (SELECT product_id, order_date::DATE AS day, sum(quantity) AS n FROM retail_order_items JOIN retail_orders USING (order_id)
+         WHERE status IS DISTINCT FROM 'cancelled' GROUP BY ALL),
+daily AS (SELECT p.record_id AS product_id, d.day, coalesce(p.min_stock_level, 5) AS least, coalesce(p.stock_quantity, 0) + coalesce(sum(s.n) OVER (
+              PARTITION BY p.record_id ORDER BY d.day ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0) AS stock
+          FROM retail_master p CROSS JOIN days d LEFT JOIN sold s ON s.product_id = p.record_id AND s.day = d.day WHERE p.record_type = 'product'),
+marked AS (SELECT *, CASE WHEN lag(stock) OVER w IS DISTINCT FROM stock THEN 1 ELSE 0 END AS starts FROM daily WINDOW w AS (PARTITION BY product_id ORDER BY day)),
+runs AS (SELECT *, sum(starts) OVER (PARTITION BY product_id ORDER BY day) AS run FROM marked)
+SELECT product_id, min(day), max(day), any_value(stock)::BIGINT, any_value(stock) <= any_value(least) FROM runs GROUP BY product_id, run
+"""
+
+
 def categories_above(categories: DataFrame) -> DataFrame:
     """(category_id, above): each category with itself and every one above it, once each, also in a cycle.
 
@@ -313,7 +356,7 @@ def category_tree_profit(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = read_table(spark, base_dir, "retail_order_items").join(orders, "order_id").join(currencies, "currency_id")
     sums = [F.sum(n).cast(MONEY).alias(n) for n in ("sales", "profit")] + [F.sum("lines").alias("lines")]
     by_product = lines.filter(_rate().isNotNull()).select(
-        "product_id", F.round(sales / _rate(), 2).alias("sales"), F.round(profit / _rate(), 2).alias("profit"),
+        "product_id", money_quotient(sales, _rate()).alias("sales"), money_quotient(profit, _rate()).alias("profit"),
         F.lit(1).alias("lines")).groupBy("product_id").agg(*sums)
     placed = products.join(categories.select("category_id"), "category_id")
     direct = by_product.join(placed, "product_id", "left").groupBy("category_id").agg(*sums)

@@ -19,6 +19,10 @@ def _grades(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.score_grades(events, "user_id", "event_id", "value")
 
 
+def _means(spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.mean_grades(read_table(spark, base_dir, "events").select("user_id", "value"), "user_id", "value")
+
+
 def score_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user: valid scores in order, their mean and a letter grade."""
     return _grades(spark, base_dir)
@@ -26,17 +30,17 @@ def score_grades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean of user means, top and lowest performer."""
-    return G.score_summary(_grades(spark, base_dir))
+    return G.score_summary(_means(spark, base_dir))
 
 
 def score_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users ranked 1..n by mean score."""
-    return G.score_ranking(_grades(spark, base_dir))
+    return G.score_ranking(_means(spark, base_dir))
 
 
 def grade_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users per letter grade, all five letters present."""
-    return G.grade_distribution(_grades(spark, base_dir))
+    return G.grade_distribution(_means(spark, base_dir))
 
 
 def widen_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ SCORE_GRADES_SQL = f"""
 WITH l AS (SELECT user_id, coalesce(list(value ORDER BY event_id) FILTER (WHERE {_VALID}), []::DOUBLE[]) AS scores
            FROM events GROUP BY user_id),
 m AS (SELECT user_id, scores,
-             CASE WHEN len(scores) > 0 THEN list_sum(scores) / len(scores) ELSE 0.0 END AS mean FROM l)
+             CASE WHEN len(scores) > 0 THEN list_sum(list_transform(scores, lambda x: x::VARCHAR::DECIMAL(26,20)))::DOUBLE / len(scores) ELSE 0.0 END AS mean FROM l)
 SELECT user_id, scores, mean, {_GRADE} AS grade FROM m
 """
 
