@@ -36,8 +36,11 @@ from starling.llm.tokens import texts_of
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LONE_SPACES = re.compile(r"(?<=\S) (?=\S)")
 WIDE_SPACES = re.compile(r"\s\s")
-KEPT_WORDS = 500_000  # words and arcs that a worker remembers; it starts afresh beyond
-KEPT_ARCS = 1_000_000
+# What a worker remembers at most, of words and of runs between spaces; it starts afresh beyond.
+KEPT_BYTES = 48 << 20
+ENTRY_BYTES = 200  # of an entry besides its text and ids
+LONG_WORD = 64  # characters; longer ones hardly come again and are not remembered
+KEPT_ARCS = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,12 +59,16 @@ class Remembered(dict):
 
     def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
-        self._make = make
+        self._make, self._size = make, 0
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        made = self[key] = self._make(key)
+        made = self._make(key)
+        if len(key) <= LONG_WORD:
+            if self._size > KEPT_BYTES:
+                self.clear()
+                self._size = 0
+            self._size += len(key) + len(made) + ENTRY_BYTES
+            self[key] = made
         return made
 
 
@@ -80,7 +87,7 @@ class MergeAutomaton:
         self._split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self._parts: dict[int, tuple[int, int, int]] = {}  # token: when it came up, left part, right part
         self._merged: dict[tuple[int, int], int] = {}  # when a pair was merged
-        self._arcs: dict[tuple[int, int], bool] = {}
+        self._arcs: dict[int, bool] = {}  # by state and token in one number
         self._words = Remembered(lambda word: array("I", self.word_ids(word.encode())).tobytes())
         self._spaced = Remembered(lambda run: self._split_ids(" " + run))
         self.tokens = {self.labels[vocabulary[c]]: vocabulary[c] for c in letters}
@@ -113,11 +120,11 @@ class MergeAutomaton:
                 before, state = 2 * state_parts[0], state_parts[2]
 
     def arc(self, state: int, token: int) -> bool:
-        found = self._arcs.get((state, token))
+        found = self._arcs.get(state << 32 | token)
         if found is None:
             if len(self._arcs) > KEPT_ARCS:
                 self._arcs.clear()
-            found = self._arcs[state, token] = self._follows(state, token, 2 * len(self._merged) + 2)
+            found = self._arcs[state << 32 | token] = self._follows(state, token, 2 * len(self._merged) + 2)
         return found
 
     def word_ids(self, word: bytes) -> list[int]:
@@ -132,7 +139,7 @@ class MergeAutomaton:
         while place < len(word):
             while size:
                 token = token_of(word[place:place + size])
-                if token is not None and (state is None or known_arc((state, token)) or arc(state, token)) and place + size not in dead:
+                if token is not None and (state is None or known_arc(state << 32 | token) or arc(state, token)) and place + size not in dead:
                     break
                 size -= 1
             if size:
@@ -206,3 +213,15 @@ def decode(encoded: DataFrame, tokenizer: str, id_col: str = "id", ids_col: str
                 "text": [machine.decode(ids or b"") for ids in batch.column("ids").to_pylist()]}
 
     return map_batches(rows, run, f"id {dict(rows.dtypes)['id']}, ids binary, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids, text): what `encode` and then `decode` give, in one step, so that each worker holds one automaton."""
+    rows = pick(docs, id=id_col, text=text_col)
+
+    def run(batch: pa.RecordBatch) -> dict:
+        machine = automaton(tokenizer)
+        ids = [machine.encode(text) for text in texts_of(batch.column("text"))]
+        return {"id": batch.column("id"), "ids": ids, "text": [machine.decode(i) for i in ids]}
+
+    return map_batches(rows, run, f"id {dict(rows.dtypes)['id']}, ids binary, text string")

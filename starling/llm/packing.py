@@ -139,8 +139,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
         number, waiting, id_type = 0, 0, None
         for batch in batches:
             id_type = batch.column("id").type
-            for key, text in zip(batch.column("id").to_pylist(), texts_of(batch.column("text")), strict=True):
-                ids = np.frombuffer(encoder.encode(text) + end, np.uint32)
+            encoded = encoder.encode_all(texts_of(batch.column("text")))
+            for key, packed in zip(batch.column("id").to_pylist(), encoded, strict=True):
+                ids = np.frombuffer(packed + end, np.uint32)
                 held[number] = (key, len(ids), len(ids))
                 packer.add(number, ids)
                 number += 1

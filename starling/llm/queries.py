@@ -93,8 +93,7 @@ def learned_languages(docs: DataFrame) -> langid.LanguageModel | None:
 
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    made = bpe.decode(bpe.encode(_documents(spark, base_dir), tokenizer), tokenizer)
+    made = bpe.round_trip(_documents(spark, base_dir), tokenizer_file(BYTE_TOKENIZER))
     return made.select(F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 
 MARKS = ".,;:!?*%&#$|)"
 KEPT_WORDS = 500_000  # words whose ids a worker remembers; it starts afresh beyond
+LEARNED_TOGETHER = 100_000  # words of neighbouring texts whose new ones are encoded together
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,8 +38,9 @@ class SpacedEncoder:
 
     Such a tokenizer gives each word the same ids wherever it stands, so a
     word is encoded once, without the marks that follow it and in lower case,
-    and remembered.  New words are encoded together, with one of the
-    tokenizer's added tokens between them.
+    and remembered.  The new words of many texts are encoded together.  Words of
+    letters alone are told apart by the ids that end a word, others by one of
+    the tokenizer's added tokens between them.
     """
 
     def __init__(self, definition: str):
@@ -46,36 +50,64 @@ class SpacedEncoder:
         self._tokenizer.no_padding()
         self._added = {token.content: number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         self._ids: dict[str, bytes] = {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, one after another."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text.replace("\n", " ").split(" "))
+            size += len(waiting[-1])
+            if size > LEARNED_TOGETHER:
+                yield from self._encode_words(waiting)
+                waiting, size = [], 0
+        yield from self._encode_words(waiting)
+
+    def _encode_words(self, texts: list[list[str]]) -> Iterator[bytes]:
         known = self._ids
-        missing = set(words).difference(known)
+        every = set().union(*texts)
+        missing = every.difference(known)
         if missing:
             if len(known) + len(missing) > KEPT_WORDS:
                 known.clear()
-                missing = set(words)
+                missing = every
             plain = {word: _plain(word) for word in missing}
-            self._learn(list({part for parts in plain.values() for part in parts}.difference(known)))
+            self._learn({part for parts in plain.values() for part in parts}.difference(known))
             for word, (core, marks) in plain.items():
                 known[word] = known[core] + known[marks]
-        return b"".join(map(known.__getitem__, words))
+        for words in texts:
+            yield b"".join(map(known.__getitem__, words))
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         between, number = next(iter(self._added.items()), ("", 0))
-        alone = [word for word in words if not between or any(token in word for token in self._added)]
+        letters = [word for word in words if word.isalpha() and word.lower().isalpha()] if self._ends_word.any() else []
+        for start in range(0, len(letters), 10_000):
+            part = letters[start:start + 10_000]
+            ids = self._encode(" ".join(part))
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(part):
+                self._keep(part, ids, [0, *ends.tolist()], ends.tolist())
+        others = words.difference(self._ids)
+        alone = [word for word in others if not between or any(token in word for token in self._added)]
         for word in alone:
             self._ids[word] = self._encode(word).tobytes()
-        together = sorted(set(words).difference(alone)) if alone else words
+        together = list(others.difference(alone))
         for start in range(0, len(together), 10_000):
             part = together[start:start + 10_000]
             ids = self._encode(between.join(part))
-            ends = [*np.flatnonzero(ids == number).tolist(), len(ids)]
-            packed, place = ids.tobytes(), 0
-            for word, end in zip(part, ends, strict=True):
-                self._ids[word] = packed[4 * place:4 * end]
-                place = end + 1
+            cuts = np.flatnonzero(ids == number)
+            self._keep(part, ids, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)])
+
+    def _keep(self, words: list[str], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
+        packed = ids.tobytes()
+        self._ids.update((word, packed[4 * start:4 * end]) for word, start, end in zip(words, starts, ends, strict=False))
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)

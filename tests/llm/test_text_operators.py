@@ -226,6 +226,7 @@ def test_token_ids_equal_the_library(name):
 def test_round_trip_of_odd_rows(odd):
     definition = tokenizer_file("byte_bpe_50k.json")
     made = bpe.decode(bpe.encode(odd, definition), definition).collect()
+    assert sorted(map(tuple, bpe.round_trip(odd, definition).collect()), key=repr) == sorted(map(tuple, made), key=repr)
     assert sorted(r["text"] for r in made) == sorted(t or "" for _, t in ODD)
 
 
