@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 MARKS = ".,;:!?*%&#$|)"
-KEPT_WORDS = 500_000  # words whose ids a worker remembers; it starts afresh beyond
+KEPT_WORDS = 250_000  # words whose ids a worker remembers; beyond, it keeps those of the texts at hand
 LEARNED_TOGETHER = 100_000  # words of neighbouring texts whose new ones are encoded together
 
 
@@ -76,8 +76,7 @@ class SpacedEncoder:
         missing = every.difference(known)
         if missing:
             if len(known) + len(missing) > KEPT_WORDS:
-                known.clear()
-                missing = every
+                known = self._ids = {word: known[word] for word in every.difference(missing)}
             plain = {word: _plain(word) for word in missing}
             self._learn({part for parts in plain.values() for part in parts}.difference(known))
             for word, (core, marks) in plain.items():
