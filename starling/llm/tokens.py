@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 MARKS = ".,;:!?*%&#$|)"
-KEPT_WORDS = 250_000  # words whose ids a worker remembers; beyond, it keeps those of the texts at hand
+KEPT_WORDS = 350_000  # words whose ids a worker remembers; beyond, it keeps those of the texts at hand
 LEARNED_TOGETHER = 100_000  # words of neighbouring texts whose new ones are encoded together
 
 
@@ -77,16 +77,22 @@ class SpacedEncoder:
         if missing:
             if len(known) + len(missing) > KEPT_WORDS:
                 known = self._ids = {word: known[word] for word in every.difference(missing)}
-            plain = {word: _plain(word) for word in missing}
-            self._learn({part for parts in plain.values() for part in parts}.difference(known))
-            for word, (core, marks) in plain.items():
+            cores, changed = set(), []
+            for word in missing:
+                core, marks = _plain(word)
+                cores.add(core)
+                if core != word:
+                    cores.add(marks)
+                    changed.append((word, core, marks))
+            self._learn(cores.difference(known))
+            for word, core, marks in changed:
                 known[word] = known[core] + known[marks]
         for words in texts:
             yield b"".join(map(known.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
         between, number = next(iter(self._added.items()), ("", 0))
-        letters = [word for word in words if word.isalpha() and word.lower().isalpha()] if self._ends_word.any() else []
+        letters = [word for word in words if word.isalpha() and (word.isascii() or word.lower().isalpha())] if self._ends_word.any() else []
         for start in range(0, len(letters), 10_000):
             part = letters[start:start + 10_000]
             ids = self._encode(" ".join(part))
@@ -118,7 +124,8 @@ def _plain(word: str) -> tuple[str, str]:
     Only ASCII words are put in lower case, since other letters may depend on their neighbours.
     """
     core = word.rstrip(MARKS)
-    return (core.lower() if core.isascii() else core, word[len(core):]) if core.lower().isalpha() else (word, "")
+    small = core.lower()
+    return (small if core.isascii() else core, word[len(core):]) if small.isalpha() else (word, "")
 
 
 @lru_cache(maxsize=2)
