@@ -173,7 +173,7 @@ class Warehouse:
         last ones, marked as removed in what is returned.
         """
         grain, stored = list(FACT_GRAINS[name]), self.read_fact(name)
-        rows = _with_month(name, rows)
+        rows = _with_month(name, rows).filter(F.col("month").isin(list(months)))
         new = rows.select(*grain, "month", F.struct(*compared).alias("new"))
         if stored is None:
             changes = new.select(*grain, "month", F.lit("inserted").alias("change"))
