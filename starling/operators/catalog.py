@@ -73,6 +73,34 @@ def first_valid_per_url(listings: DataFrame) -> DataFrame:
     return valid.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def _runs(sightings: DataFrame, *key: str) -> DataFrame:
+    """Neighbouring sightings of a listing with the same price and availability become one row, numbered by `run`."""
+    offer = F.struct("price", "availability")
+    in_order = Window.partitionBy(*key).orderBy("place", "price", "availability")
+    marked = sightings.withColumn("starts", (~offer.eqNullSafe(F.lag(offer).over(in_order))).cast("int"))
+    return marked.withColumn("run", F.sum("starts").over(in_order)).groupBy(*key, "run", "price", "availability").agg(
+        F.min("place").alias("place"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum("sightings").alias("sightings"))
+
+
+def price_history(listings: DataFrame) -> DataFrame:
+    """Every price and availability that a listing had, in crawl order, with the price before.
+
+    Rejected cards do not count.  Sightings are first joined into runs per day
+    and then per listing, so a listing found on most pages is spread over as
+    many tasks as there are days.
+    """
+    seen = listings.filter(F.col("reason").isNull()).select(
+        "product_url", "price", "availability", F.to_date("fetched_at").alias("day"),
+        F.struct("fetched_at", "page_id", "card_pos").alias("place"), F.col("fetched_at").alias("first_seen"),
+        F.col("fetched_at").alias("last_seen"), F.lit(1).cast("bigint").alias("sightings"))
+    versions = _runs(_runs(seen, "product_url", "day").drop("run"), "product_url")
+    return versions.select(
+        "product_url", F.col("run").cast("int").alias("version"), "price", "availability",
+        F.lag("price").over(Window.partitionBy("product_url").orderBy("run")).alias("previous_price"),
+        "first_seen", "last_seen", "sightings")
+
+
 CATALOG_SCHEMA = ("id string, title string, price double, rating int, availability string, category string, "
                   "product_url string, image_url string, scraped_at timestamp_ntz")
 

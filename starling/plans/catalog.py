@@ -40,6 +40,11 @@ def clean_listings(spark: SparkSession, base_dir: str) -> DataFrame:
                        "reason")
 
 
+def listing_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of price or availability of each listing over all stored crawls."""
+    return C.price_history(listings(parsed_pages(spark, base_dir)))
+
+
 def build_catalog(parsed: DataFrame, run_ts: dt.datetime, catalog: DataFrame | None = None) -> DataFrame:
     """Catalogue after upserting the first valid card of each product URL."""
     batch = C.first_valid_per_url(listings(parsed))

@@ -1,4 +1,4 @@
-"""The order stream ends with exactly the batch fulfillment rows, across restarts and replays."""
+"""Streams end with exactly the rows of the batch jobs, across restarts and replays."""
 
 import os
 import tempfile
@@ -7,8 +7,11 @@ import duckdb
 
 from starling.plans import marketplace as mk
 from starling.sources.tables import read_table
+from starling.operators.cleaning import clean_transactions
+from starling.plans.streams import TILL_TOTALS_SQL
+from starling.streaming import till
 from starling.streaming.orders import STREAM_COLUMNS, run_until_caught_up
-from tests.conftest import rows_of
+from tests.conftest import assert_same_as_sql, rows_of
 
 
 def test_stream_survives_restart_and_late_files(spark, sf_dir):
@@ -30,3 +33,30 @@ def test_stream_survives_restart_and_late_files(spark, sf_dir):
     assert len(first) < final.count()
     assert rows_of(final.select(*STREAM_COLUMNS)) == rows_of(expected)
     assert final.select("order_id").distinct().count() == final.count()
+
+
+def test_till_totals_survive_restart_and_replay(spark, small_dir):
+    scratch = tempfile.mkdtemp(prefix="till-stream-test-")
+    source, target = f"{scratch}/in", f"{scratch}/till"
+    os.makedirs(source)
+    raw = read_table(spark, small_dir, "pos_sales_raw")
+    con = duckdb.connect()
+    assert till.till_totals(spark, target).count() == till.quarantined(spark, target).count() == 0
+    for part in (2, 0, 1):                                       # in no order of time, with a restart after each
+        con.execute(f"COPY (SELECT * FROM '{small_dir}/pos_sales_raw.parquet' WHERE hash(transaction_id) % 3 = {part}) "
+                    f"TO '{source}/part-{part}.parquet' (FORMAT parquet)")
+        till.start_till_stream(spark, source, target).awaitTermination()
+    assert_same_as_sql(till.till_totals(spark, target), TILL_TOTALS_SQL, small_dir)
+    dropped = raw.join(clean_transactions(raw), "transaction_id", "left_anti")
+    assert dropped.count() and rows_of(till.quarantined(spark, target)) == rows_of(dropped.select(raw.columns))
+    # The last batch stopped after its tables were written, and runs again.
+    till._append(target)(spark.read.parquet(f"{source}/part-1.parquet"), 2)
+    assert_same_as_sql(till.till_totals(spark, target), TILL_TOTALS_SQL, small_dir)
+    assert rows_of(till.quarantined(spark, target)) == rows_of(dropped.select(raw.columns))
+
+
+def test_till_amounts_of_any_size_are_summed(spark):
+    rows = spark.createDataFrame([("2024-01-01", "Tea", 1, 0.1), ("2024-01-01", "Tea", 2, 0.2), ("2024-01-01", "Tea", 1, 1e30)],
+                                 "transaction_date string, item string, quantity int, total_spent double")
+    made = till.batch_sums(rows).first()
+    assert (made["transactions"], made["quantity"], float(made["takings"]), made["huge_takings"]) == (3, 4, 0.3, 1e30)
