@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,15 +33,24 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+PART_BYTES = 1 << 22
+
+
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of about 4 MB, so that few texts at a time are held as Python objects."""
+    rows = max(1, batch.num_rows * PART_BYTES // max(batch.nbytes, 1))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
+
+
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply `function` (batch -> columns by name, in the order of `schema`) to every Arrow batch of `df`."""
+    """Apply `function` (batch -> columns by name, in the order of `schema`) to all rows of `df`, some MB at a time."""
     ship_code(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                made = function(batch)
-                yield pa.RecordBatch.from_arrays([_array(values) for values in made.values()], names=list(made))
+        for part in chain.from_iterable(map(parts, batches)):
+            made = function(part)
+            yield pa.RecordBatch.from_arrays([_array(values) for values in made.values()], names=list(made))
 
     return df.mapInArrow(run, schema)
 

@@ -16,18 +16,19 @@ need no padding.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from starling.llm.common import pick
+from starling.llm.common import parts, pick
 from starling.llm.tokens import spaced_encoder, texts_of
 from starling.session import ship_code
 
 OPEN_WINDOWS = 1024  # windows a task keeps open, at most 16 MB of ids at 4096 tokens each
-BATCH_IDS = 1 << 22  # ids per batch handed back to Spark
+BATCH_IDS = 1 << 20  # ids per batch handed back to Spark
 
 Piece = tuple[int, int, np.ndarray]  # row number, ids of its document before it, ids
 
@@ -137,7 +138,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
         sequence = TaskContext.get().partitionId() << 40
         held: dict[int, tuple] = {}  # row number: id, tokens, tokens not handed back yet
         number, waiting, id_type = 0, 0, None
-        for batch in batches:
+        for batch in chain.from_iterable(map(parts, batches)):
             id_type = batch.column("id").type
             encoded = encoder.encode_all(texts_of(batch.column("text")))
             for key, packed in zip(batch.column("id").to_pylist(), encoded, strict=True):
