@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.columns import days_between
+from starling.session import shared_path
 from starling.sources.tables import read_tables
 
 SCORED_FROM = dt.datetime(2018, 7, 1)
@@ -51,19 +52,27 @@ def late_outcomes(orders: DataFrame, before: dt.datetime) -> DataFrame:
     return arrived.select("order_id", late.cast("double").alias("late")).filter("late is not null")
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = shared_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def late_probabilities(features: DataFrame, outcomes: DataFrame, scored: DataFrame) -> DataFrame:
     """(order_id, late_probability) of the `scored` orders, learned from the `outcomes` of others.
 
     Where no order, or none of one kind, has arrived yet, all get the smoothed
     late share.
     """
+    features = _stored(features, "purchase_features")
     wanted = features.join(scored.select("order_id"), "order_id", "left_semi")
     known, late = outcomes.agg(F.count("*"), F.coalesce(F.sum("late"), F.lit(0.0))).first()
     if late in (0, known):
         return wanted.select("order_id", F.lit((late + 1) / (known + 2)).alias("late_probability"))
     steps = [VectorAssembler(inputCols=list(FEATURES), outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features"),
              LogisticRegression(labelCol="late", regParam=1e-4, maxIter=50)]
-    model = Pipeline(stages=steps).fit(features.join(outcomes, "order_id"))
+    # The steps pass over the orders several times; stored, they are joined once.
+    model = Pipeline(stages=steps).fit(_stored(features.join(outcomes, "order_id"), "past_orders"))
     return model.transform(wanted).select("order_id", vector_to_array("probability")[1].alias("late_probability"))
 
 

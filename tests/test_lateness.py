@@ -44,3 +44,9 @@ def test_without_arrivals_all_get_one_share(spark, small_dir):
     src = read_tables(spark, small_dir)
     waiting = src["orders"].withColumn("order_status", F.lit("shipped"))
     assert {r["late_probability"] for r in scores(spark, src, waiting).collect()} == {0.5}
+
+
+def test_order_features_are_worked_out_once(spark, small_dir):
+    src = read_tables(spark, small_dir)
+    read = scores(spark, src, src["orders"]).inputFiles()
+    assert read and not any("order_items" in path for path in read)  # stored features, not the items again
