@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starling.plans import marketplace as mk
 from starling.plans import star
 from starling.plans.warehouse import FACTS, WHOLE_HISTORY, LoadInterrupted, Warehouse, load_marketplace, load_state_coverage
 from starling.sources.tables import read_tables
@@ -112,3 +113,10 @@ def test_an_increment_reads_only_its_own_months(spark):
     warehouse.read_fact = lambda name: stored
     added = warehouse.missing_rows("order_fulfillment", rows(("b", 20180210), ("c", 20180211), ("d", -1)))
     assert [(r["order_id"], r["month"]) for r in added.collect()] == [("c", 201802)]
+
+
+def test_sales_drop_unused_columns_before_they_are_shuffled(spark, small_dir):
+    src = read_tables(spark, small_dir)
+    sales = mk.sales_rows(src["order_items"], src["orders"], src["customers"], src["sellers"]).select("order_id", "price")
+    plan = sales._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("order_status" in line for line in plan.splitlines() if "Relation" not in line)
