@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starling.plans import marketplace as mk
-from starling.plans import star
+from starling.plans import star, warehouse
 from starling.plans.warehouse import FACTS, WHOLE_HISTORY, LoadInterrupted, Warehouse, load_marketplace, load_state_coverage
 from starling.sources.tables import read_tables
 
@@ -120,3 +120,21 @@ def test_sales_drop_unused_columns_before_they_are_shuffled(spark, small_dir):
     sales = mk.sales_rows(src["order_items"], src["orders"], src["customers"], src["sellers"]).select("order_id", "price")
     plan = sales._jdf.queryExecution().optimizedPlan().toString()
     assert not any("order_status" in line for line in plan.splitlines() if "Relation" not in line)
+
+
+def test_a_fact_without_newer_orders_is_not_worked_out_again(spark, monkeypatch):
+    orders = spark.createDataFrame([("a", dt.datetime(2018, 1, 5)), ("b", dt.datetime(2018, 2, 10))],
+                                   "order_id string, order_purchase_timestamp timestamp_ntz")
+    made = []
+
+    def batch(src, dims):
+        made.append(1)
+        day = F.date_format("order_purchase_timestamp", "yyyyMMdd").cast("int")
+        return src["orders"].select("order_id", day.alias("purchase_date_key"), F.col("order_purchase_timestamp").alias("_mark"))
+
+    monkeypatch.setitem(warehouse.BATCHES, "order_fulfillment", batch)
+    stored = Warehouse(spark, tempfile.mkdtemp(prefix="wh-newer-"))
+    for _ in range(2):
+        warehouse.load_fact(stored, {"orders": orders}, {}, "order_fulfillment", RUN[1])
+    assert made == [1] and stored.read_fact("order_fulfillment").count() == 2
+    assert stored.mark("order_fulfillment") == dt.datetime(2018, 2, 10)
