@@ -184,6 +184,17 @@ def test_long_repeats_equal_brute_force(spark, monkeypatch, large):
         assert bytes(found[n]["kept"]) == bytes(c for place, c in enumerate(b) if place not in gone)
 
 
+def test_cells_of_many_cores_are_compared_at_once():
+    pick, reach = random.Random(5), suffixes.CELL - 1
+    flank = lambda size: bytes(pick.choices(b"\0a", [300, 1], k=size))  # often equal, and ends in zero bytes
+    cells = [(n // 7, n, 1000, flank(pick.choice([reach, 120])), flank(pick.choice([reach, 90])), n % 5 > 0) for n in range(210)]
+    strings = {(n, 1000 - back): (core, back, before[len(before) - back:], after[:reach - back])
+               for core, n, _, before, after, _ in cells for back in range(reach + 1) if back <= len(before) and reach - back <= len(after)}
+    seen = Counter(strings.values())
+    found = [(n, start) for n, low, high in suffixes._repeated_in(cells) for start in range(low, high + 1)]
+    assert sorted(found) == sorted(key for key, string in strings.items() if seen[string] > 1 and key[0] % 5 > 0)
+
+
 def test_index_levels_merge_geometrically(spark):
     index = suffixes.SuffixIndex()
     for n in range(4):
