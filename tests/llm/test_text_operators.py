@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starling.llm import bpe, langid, packing, passages, simhash, sitelines, sketches, suffixes, topk, webtext
 from starling.llm.components import connected_components
-from starling.llm.tokens import spaced_encoder, tokenizer_file
+from starling.llm.tokens import SpacedEncoder, spaced_encoder, tokenizer_file
 
 DOCS = "doc_id bigint, text string"
 
@@ -219,6 +219,13 @@ def test_packing_covers_every_id_once(spark, odd):
     assert per_text[1] == [(0, (2).to_bytes(4, "little"))] and sum(len(ids) for _, ids in per_text[4]) == 2 * 12  # cut or not
 
 
+def test_a_word_is_remembered_once_whatever_its_case_and_marks():
+    encoder = SpacedEncoder(tokenizer_file("word_bpe_49k.json"))
+    texts = ["Word, word.\nWORD! ", "", "word; 12, other"]
+    assert list(encoder.encode_all(texts)) == [encoder.encode(text) for text in texts]
+    assert set(encoder._ids) == {"word", "other", "12,", "", ",", ".", "!", ";"}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_ids_equal_the_library(name):
     from tokenizers import Tokenizer
