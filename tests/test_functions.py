@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starling.functions.columns import date_key, days_between, half_up_mean, half_up_pct
+from starling.functions.columns import date_key, days_between, half_up_mean, half_up_pct, packed_id, unpacked_id
 from starling.plans import reports
 from tests.conftest import rows_of
 
@@ -47,3 +47,11 @@ def test_results_do_not_depend_on_partitions(spark, sf_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a == b
+
+
+def test_packed_ids_are_shorter_and_come_back(spark):
+    ids = ["0f" * 16, "0F" * 16, "ab", "AB", "abc", "0abc", "", "é", "h", "t", "not an id", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("key", packed_id("id")).repartition(3, "key").select(
+        "id", F.hex("key").alias("key"), unpacked_id("key").alias("back")).collect()
+    assert all(r["id"] == r["back"] for r in rows) and len({r["key"] for r in rows}) == len(ids)
+    assert {r["id"]: len(r["key"] or "") // 2 for r in rows}["0f" * 16] == 17
